@@ -60,8 +60,8 @@ def parse_day(c: str | Column) -> Column:
     """
     c = _col(c)
     return (
-        F.when(c.rlike(_ISO_DAY), F.try_to_date(c, F.lit("yyyy-MM-dd")))
-        .when(c.rlike(_FRENCH_DAY), F.try_to_date(c, F.lit("dd/MM/yyyy")))
+        F.when(c.rlike(_ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
+        .when(c.rlike(_FRENCH_DAY), F.try_to_date(c, "dd/MM/yyyy"))
     )
 
 

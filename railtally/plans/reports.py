@@ -26,20 +26,17 @@ from railtally.sinks.csv import publish_outputs
 from railtally.sources import csv_files, lookup, tables
 from railtally.util import materialize
 
-FILE_ORDER: list[Column] = [
-    F.col("STATION").asc_nulls_first(),
-    F.col("RESEAU").asc_nulls_first(),
-    F.col("VILLE").asc_nulls_first(),
-    F.col("ARRONDISSEMENT").asc_nulls_first(),
-    F.col("NBRE_VALIDATION").asc_nulls_first(),
-]
-
-LOOKUP_ORDER: list[Column] = [
-    F.col("station").asc_nulls_first(),
-    F.col("reseau").asc_nulls_first(),
-    F.col("id").asc_nulls_first(),
-    F.col("nbreValidation").asc_nulls_first(),
-]
+
+def file_order() -> list[Column]:
+    """Report order: station (binary, nulls first), ties broken on the other columns."""
+    return [
+        F.col(c).asc_nulls_first()
+        for c in ("STATION", "RESEAU", "VILLE", "ARRONDISSEMENT", "NBRE_VALIDATION")
+    ]
+
+
+def lookup_order() -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in ("station", "reseau", "id", "nbreValidation")]
 
 
 def station_totals(validations: DataFrame, key: str = "STATION", name: str = "NBRE_VALIDATION") -> DataFrame:
@@ -59,7 +56,7 @@ def file_report(validations: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def sorted_file_report(validations: DataFrame, stations: DataFrame) -> DataFrame:
-    return file_report(validations, stations).orderBy(*FILE_ORDER)
+    return file_report(validations, stations).orderBy(*file_order())
 
 
 def lookup_report(totals: DataFrame, records: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def run_file_job(spark: SparkSession, directory: str, layout: str | None = None)
     validations = csv_files.read_validations_text(spark, _input(directory, schemas.VALIDATIONS_FILE))
     stations = csv_files.read_stations_text(spark, _input(directory, schemas.STATIONS_FILE))
     report = materialize(sorted_file_report(validations, stations))
-    publish_outputs(report, directory, FILE_ORDER, layout, materialized=True)
+    publish_outputs(report, directory, file_order(), layout, materialized=True)
     return report
 
 
@@ -132,8 +129,8 @@ def run_lookup_job(
         backoff=backoff,
     )
     records = fetched_records(fetched, envelope)
-    report = materialize(lookup_report(totals, records).orderBy(*LOOKUP_ORDER))
-    publish_outputs(report, directory, LOOKUP_ORDER, layout, materialized=True)
+    report = materialize(lookup_report(totals, records).orderBy(*lookup_order()))
+    publish_outputs(report, directory, lookup_order(), layout, materialized=True)
     return report
 
 
@@ -141,7 +138,7 @@ def registry_report(validations: DataFrame, records: DataFrame) -> DataFrame:
     """The lookup report built from a stored copy of the service's records."""
     totals = station_totals(validations, "station", "nbreValidation")
     registry = records.withColumnRenamed("list_correspondance", "listCorrespondance")
-    return lookup_report(totals, registry).orderBy(*LOOKUP_ORDER)
+    return lookup_report(totals, registry).orderBy(*lookup_order())
 
 
 # Queries over the stored tables of a data folder.
