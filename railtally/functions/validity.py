@@ -56,12 +56,15 @@ def out_of_range(c: str | Column, bits: int = 32) -> Column:
 def parse_day(c: str | Column) -> Column:
     """Calendar date of a ``YYYY-MM-DD`` or ``DD/MM/YYYY`` text; null otherwise.
 
-    Impossible dates such as 2015-02-30 give null as well.
+    Impossible dates such as 2015-02-30 give null as well.  Once the pattern
+    has fixed the exact shape, Spark's own date cast (much cheaper than a
+    formatter) is exact; the French form is rearranged to ISO first.
     """
     c = _col(c)
+    french_as_iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2))
     return (
-        F.when(c.rlike(_ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
-        .when(c.rlike(_FRENCH_DAY), F.try_to_date(c, "dd/MM/yyyy"))
+        F.when(c.rlike(_ISO_DAY), c.try_cast("date"))
+        .when(c.rlike(_FRENCH_DAY), french_as_iso.try_cast("date"))
     )
 
 

@@ -102,9 +102,9 @@ LOOKUP_FLAT_SQL = (
 
 LOOKUP_ENVELOPE_SQL = (
     _SQL_TOTALS
-    + " SELECT k.batch_id, list({'arrondissement': r.arrondissement, 'id': r.id, "
+    + " SELECT k.batch_id, list_filter(list({'arrondissement': r.arrondissement, 'id': r.id, "
     "'listCorrespondance': r.list_correspondance, 'reseau': r.reseau, 'station': r.station, "
-    "'traffic': r.traffic, 'ville': r.ville} ORDER BY r.id) FILTER (WHERE r.id IS NOT NULL) AS trafficsStationBean "
+    "'traffic': r.traffic, 'ville': r.ville} ORDER BY r.id), lambda x: x.id IS NOT NULL) AS trafficsStationBean "
     "FROM keys k LEFT JOIN station_records r ON r.station = k.station GROUP BY k.batch_id"
 )
 

@@ -198,15 +198,17 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
     The version of a base name with the greatest arrival time wins, a re-issued
     ``_v2`` file winning ties; its rows replace those of the file it corrects.
+    Winners are chosen from one row per file (repeated loads do not change a
+    file's arrival time), so the rows are filtered before the deduplicating
+    shuffle.
     """
-    unique = deduplicated_rows(rows)
-    files = unique.groupBy("src_file").agg(F.max("file_time").alias("_t"))
+    files = rows.groupBy("src_file").agg(F.max("file_time").alias("_t"))
     ranked = files.withColumn("_base", base_file_name(F.col("src_file"))).withColumn(
         "_is_v2", (F.col("src_file") != F.col("_base")).cast("int")
     )
     w = Window.partitionBy("_base").orderBy(F.col("_t").desc(), F.col("_is_v2").desc(), F.col("src_file").desc())
     winners = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("src_file")
-    return unique.join(winners, "src_file", "left_semi")
+    return deduplicated_rows(rows.join(winners, "src_file", "left_semi"))
 
 
 def latest_file_version_totals(spark: SparkSession, data_dir: str) -> DataFrame:
