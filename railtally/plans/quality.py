@@ -407,3 +407,22 @@ c AS (
   UNION ALL SELECT station, reseau, 'lines', f_lines, r_lines FROM p)
 SELECT DISTINCT * FROM c WHERE file_value IS DISTINCT FROM record_value
 """
+
+
+STATION_NAME_VARIANTS_SQL = """
+WITH f AS (SELECT DISTINCT station FROM validation_rows WHERE station IS NOT NULL),
+t AS (SELECT DISTINCT station FROM station_traffic WHERE station IS NOT NULL),
+n AS (SELECT coalesce(f.station, t.station) AS station, f.station IS NOT NULL AS in_fact, t.station IS NOT NULL AS in_traffic
+      FROM f FULL OUTER JOIN t ON f.station = t.station),
+k AS (SELECT upper(trim(regexp_replace(strip_accents(station), '\\s+', ' ', 'g'))) AS norm_name, station, in_fact, in_traffic FROM n)
+SELECT norm_name, station, in_fact, in_traffic FROM k
+WHERE norm_name IN (SELECT norm_name FROM k GROUP BY norm_name HAVING count(*) >= 2)
+"""
+
+TOWN_SPELLING_VARIANTS_SQL = """
+WITH v AS (SELECT ville, count(*) AS n_rows FROM station_traffic WHERE ville IS NOT NULL GROUP BY ville),
+k AS (SELECT lower(trim(regexp_replace(regexp_replace(replace(strip_accents(ville), '’', ''''), '[-‐‑]', ' ', 'g'),
+                                       '\\s+', ' ', 'g'))) AS norm_ville, ville, n_rows FROM v)
+SELECT norm_ville, ville, n_rows FROM k
+WHERE norm_ville IN (SELECT norm_ville FROM k GROUP BY norm_ville HAVING count(*) >= 2)
+"""

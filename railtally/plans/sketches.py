@@ -52,3 +52,12 @@ def heavy_hitter_stations(spark: SparkSession, data_dir: str, share: float = 0.0
     totals = rows.groupBy("station").agg(F.sum("nb").cast("double").alias("approx_total"))
     grand = totals.agg(F.sum("approx_total")).first()[0] or 0.0
     return totals.where(F.col("approx_total") >= F.lit(share * grand))
+
+
+HEAVY_HITTER_STATIONS_SQL = """
+WITH v AS (
+  SELECT station, TRY_CAST(nb_vald AS INTEGER) AS nb FROM validation_rows
+  WHERE station IS NOT NULL AND regexp_full_match(nb_vald, '[+-]?[0-9]+') AND TRY_CAST(nb_vald AS INTEGER) IS NOT NULL),
+t AS (SELECT station, CAST(sum(nb) AS DOUBLE) AS approx_total FROM v WHERE nb >= 0 GROUP BY station)
+SELECT station, approx_total FROM t WHERE approx_total >= 0.01 * (SELECT sum(approx_total) FROM t)
+"""

@@ -200,3 +200,26 @@ def latest_station_records(spark: SparkSession, data_dir: str, store: str | None
 
 
 LATEST_REGISTRY_COLUMNS = RECORD_COLUMNS
+
+
+MERGE_REGISTRY_INTO_DIMENSION_SQL = """
+WITH base AS (
+  SELECT DISTINCT station, reseau, ville, TRY_CAST(arrondissement AS INTEGER) AS arrondissement,
+         TRY_CAST(traffic AS BIGINT) AS traffic
+  FROM station_traffic
+  WHERE (arrondissement IS NULL OR (regexp_full_match(arrondissement, '[+-]?[0-9]+')
+                                    AND TRY_CAST(arrondissement AS INTEGER) IS NOT NULL))
+    AND (traffic IS NULL OR (regexp_full_match(traffic, '[+-]?[0-9]+') AND TRY_CAST(traffic AS BIGINT) IS NOT NULL))),
+src AS (
+  SELECT station, reseau, arg_max(id, (updated_at, id)) AS id FROM station_records GROUP BY station, reseau),
+s AS (SELECT r.station, r.reseau, r.ville, CAST(r.arrondissement AS INTEGER) AS arrondissement, r.traffic, r.id
+      FROM station_records r JOIN src USING (id))
+SELECT b.station, b.reseau, s.ville, s.arrondissement, s.traffic, s.id AS source_id
+FROM base b JOIN s ON b.station = s.station AND b.reseau = s.reseau
+UNION ALL
+SELECT b.station, b.reseau, b.ville, b.arrondissement, b.traffic, CAST(NULL AS BIGINT)
+FROM base b WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.station = b.station AND s.reseau = b.reseau)
+UNION ALL
+SELECT s.station, s.reseau, s.ville, s.arrondissement, s.traffic, s.id
+FROM s WHERE NOT EXISTS (SELECT 1 FROM base b WHERE s.station = b.station AND s.reseau = b.reseau)
+"""
