@@ -176,8 +176,14 @@ FROM l GROUP BY src_file HAVING max(c) > 1
 
 
 def deduplicated_rows(rows: DataFrame) -> DataFrame:
-    """Each (src_file, line_no) once; copies of a line are equal in every column."""
-    return rows.dropDuplicates(["src_file", "line_no"])
+    """Each (src_file, line_no) once.
+
+    Rows equal in (src_file, line_no) are copies, equal in every column, so a
+    plain ``distinct`` keeps exactly one row per line; it plans as a hash
+    aggregate with a map-side step, where keeping the first row per key would
+    need a sort-based aggregate for the text columns.
+    """
+    return rows.distinct()
 
 
 def dedupe_validation_rows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -193,14 +199,15 @@ def base_file_name(src_file):
     return F.regexp_replace(src_file, r"_v2(\.csv)$", "$1")
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Deduplicated rows of the latest version of each delivered file.
 
     The version of a base name with the greatest arrival time wins, a re-issued
     ``_v2`` file winning ties; its rows replace those of the file it corrects.
-    Winners are chosen from one row per file (repeated loads do not change a
-    file's arrival time), so the rows are filtered before the deduplicating
-    shuffle.
+    Winners are chosen from one row per file of ``rows`` (repeated loads do
+    not change a file's arrival time); the rows returned are those of ``kept``
+    (by default ``rows``, else a filtered projection of them) in winning files,
+    so they are filtered before the deduplicating shuffle.
     """
     files = rows.groupBy("src_file").agg(F.max("file_time").alias("_t"))
     ranked = files.withColumn("_base", base_file_name(F.col("src_file"))).withColumn(
@@ -208,18 +215,25 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("_base").orderBy(F.col("_t").desc(), F.col("_is_v2").desc(), F.col("src_file").desc())
     winners = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("src_file")
-    return deduplicated_rows(rows.join(winners, "src_file", "left_semi"))
+    if kept is None:
+        return deduplicated_rows(rows.join(winners, "src_file", "left_semi"))
+    return kept.join(winners, "src_file", "left_semi").dropDuplicates(["src_file", "line_no"])
 
 
-def latest_file_version_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station totals after applying re-issued files and dropping repeated loads."""
-    kept = latest_versions(tables.validation_rows(spark, data_dir))
-    valid = kept.where(int_valid("nb_vald")).withColumn("nb", parse_int("nb_vald"))
-    return valid.groupBy(F.col("station").alias("STATION")).agg(
+def latest_version_totals(rows: DataFrame) -> DataFrame:
+    """Per-station totals over the latest versions, repeated loads counted once."""
+    kept = rows.where(int_valid("nb_vald")).select("src_file", "line_no", "station", "nb_vald")
+    unique = latest_versions(rows, kept).withColumn("nb", parse_int("nb_vald"))
+    return unique.groupBy(F.col("station").alias("STATION")).agg(
         F.sum("nb").cast("bigint").alias("NBRE_VALIDATION")
     )
 
 
+def latest_file_version_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station totals after applying re-issued files and dropping repeated loads."""
+    return latest_version_totals(tables.validation_rows(spark, data_dir))
+
+
 LATEST_FILE_VERSION_TOTALS_SQL = f"""
 WITH u AS (SELECT DISTINCT * FROM validation_rows),
 f AS (SELECT src_file, max(file_time) AS t, regexp_replace(src_file, '_v2(\\.csv)$', '\\1') AS base

@@ -103,6 +103,7 @@ def test_default_transport_posts_json(monkeypatch):
         return Reply()
 
     monkeypatch.setattr(lookup.urllib.request, "urlopen", fake_urlopen)
+    # The token is made up for the test.
     headers = lookup.request_headers(token="T0KEN-made-up")
     assert lookup.http_transport("http://service/flat", '{"request":["A"]}', headers, 3.0) == (200, "[]")
     assert seen["method"] == "POST" and seen["timeout"] == 3.0 and seen["body"] == b'{"request":["A"]}'
