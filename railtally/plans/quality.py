@@ -17,11 +17,14 @@ from railtally.operators.batching import numbered_keys, station_keys
 from railtally.plans import common as C
 from railtally.plans import reports
 from railtally.sources import tables
-from railtally.util import scratch_path, ship_package
+from railtally.util import broadcast_if_small, scratch_path, ship_package
 
 _V = C.SQL_VALID_FACT
 _IV = C.SQL_INT_VALID
 
+# Largest number of delivered files whose names are broadcast to every task.
+MAX_BROADCAST_FILES = 2_000_000
+
 
 def _written(df: DataFrame, path: str | None, name: str) -> DataFrame:
     """Write ``df`` as its own Parquet table and return the stored rows."""
@@ -214,7 +217,10 @@ def latest_versions(rows: DataFrame, kept: DataFrame | None = None) -> DataFrame
         "_is_v2", (F.col("src_file") != F.col("_base")).cast("int")
     )
     w = Window.partitionBy("_base").orderBy(F.col("_t").desc(), F.col("_is_v2").desc(), F.col("src_file").desc())
-    winners = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("src_file")
+    chosen = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("src_file")
+    # One row per delivered file: broadcast it while the file count is bounded, so
+    # that a file holding a large share of the rows is never gathered in one task.
+    winners, _ = broadcast_if_small(chosen, MAX_BROADCAST_FILES)
     if kept is None:
         return deduplicated_rows(rows.join(winners, "src_file", "left_semi"))
     return kept.join(winners, "src_file", "left_semi").dropDuplicates(["src_file", "line_no"])
@@ -319,7 +325,7 @@ WHERE NOT EXISTS (SELECT 1 FROM station_traffic s WHERE s.station = t.station AN
 def unvalidated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic-file stations for which no valid validation row exists."""
     candidates = C.networks(spark, data_dir)
-    validated = C.valid_fact(spark, data_dir).select("station")
+    validated = C.valid_fact(spark, data_dir).select("station").distinct()
     return candidates.join(validated, "station", "left_anti")
 
 
