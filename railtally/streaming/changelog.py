@@ -3,37 +3,88 @@
 In ``update`` mode each micro-batch emits the groups whose value changed.  The
 sink overwrites ``epoch=<id>`` with exactly those rows, so a micro-batch that is
 replayed after a failure or a restart rewrites its own folder and nothing is
-counted twice.  The current table is the latest version of every key across
-epochs, read with one ``max_by`` aggregation.
+counted twice.  The current table is the latest version of every key: the
+newest snapshot plus the epochs written after it.  Every ``compact_every``
+epochs the sink folds the log into a new snapshot, so reading the table never
+scans more than that many epochs plus one snapshot, however long the stream
+runs.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_EPOCH = re.compile(r"^epoch=(\d+)$")
 
-class EpochChangelog:
-    """``foreachBatch`` callable writing each micro-batch to its own epoch folder."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet("{}/epoch={}".format(self.path, epoch_id))
+
+def epochs(spark: SparkSession, path: str) -> list[int]:
+    """Epoch ids of the committed ``epoch=<id>`` folders under ``path``, ascending."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        m = _EPOCH.match(status.getPath().getName())
+        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
 
 
 def has_epochs(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
+    return bool(epochs(spark, path))
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """The value of each key in its latest epoch (keys may be null)."""
-    if not has_epochs(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
     return latest.select(*keys, *[F.col("_v." + v).alias(v) for v in values])
+
+
+def current_table(
+    spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str, upto: int | None = None
+) -> DataFrame:
+    """The value of each key in its latest epoch (keys may be null), up to ``upto`` if given."""
+    root = root.rstrip("/")
+    snaps = [e for e in epochs(spark, root + "/snapshot") if upto is None or e <= upto]
+    base = snaps[-1] if snaps else -1
+    logged = [e for e in epochs(spark, root + "/log") if e > base and (upto is None or e <= upto)]
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet("{}/snapshot/epoch={}".format(root, base)).withColumn("epoch", F.lit(base)))
+    for e in logged:
+        parts.append(spark.read.parquet("{}/log/epoch={}".format(root, e)).withColumn("epoch", F.lit(e)))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    log = parts[0]
+    for more in parts[1:]:
+        log = log.unionByName(more)
+    return _latest(log, keys, values)
+
+
+class EpochChangelog:
+    """``foreachBatch`` callable writing each micro-batch to its own epoch folder."""
+
+    def __init__(self, root: str, keys: list[str], values: list[str], schema: str, compact_every: int = 50):
+        self.root = root.rstrip("/")
+        self.keys, self.values, self.schema = keys, values, schema
+        self.compact_every = compact_every
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet("{}/log/epoch={}".format(self.root, epoch_id))
+        if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            snapshot = current_table(spark, self.root, self.keys, self.values, self.schema, upto=epoch_id)
+            snapshot.write.mode("overwrite").parquet("{}/snapshot/epoch={}".format(self.root, epoch_id))
+
+
+def latest_by_key(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
+    """The current table written by an :class:`EpochChangelog` at ``root``."""
+    return current_table(spark, root, keys, values, schema)

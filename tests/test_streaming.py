@@ -48,6 +48,11 @@ def test_running_totals_and_restart(spark, workdir):
     assert _rows(resumed) == sorted(expected, key=repr)
     grouped = streams.running_station_totals(spark, src, workdir + "/ck3", workdir + "/t3", files_per_trigger=3)
     assert _rows(grouped) == sorted(expected, key=repr)
+    compacted = streams.running_station_totals(
+        spark, src, workdir + "/ck4", workdir + "/t4", files_per_trigger=1, compact_every=2
+    )
+    assert _rows(compacted) == sorted(expected, key=repr)
+    assert sorted(os.listdir(workdir + "/t4/snapshot")) == ["epoch=1", "epoch=3"]
 
 
 def test_late_rows_are_discarded_per_file(spark, workdir):
