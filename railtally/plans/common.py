@@ -74,9 +74,17 @@ def station_totals(valid: DataFrame, name: str = "total") -> DataFrame:
 
 
 def daily_totals(valid: DataFrame) -> DataFrame:
-    """Bigint total and row count per (station, day) over dated rows."""
-    return dated(valid).groupBy("station", "day").agg(
-        F.sum("nb").cast("bigint").alias("total"), F.count(F.lit(1)).cast("bigint").alias("rows")
+    """Bigint total and row count per (station, day) over dated rows.
+
+    Rows are first totalled per (station, raw day text), a cheap hash key
+    combined map-side; days are parsed on those groups, and groups naming the
+    same day in either format are added up.
+    """
+    per_text = valid.groupBy("station", "jour").agg(
+        F.sum("nb").cast("bigint").alias("_t"), F.count(F.lit(1)).alias("_n")
+    )
+    return dated(per_text).groupBy("station", "day").agg(
+        F.sum("_t").cast("bigint").alias("total"), F.sum("_n").cast("bigint").alias("rows")
     )
 
 
