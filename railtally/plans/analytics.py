@@ -57,8 +57,8 @@ WHERE d.day IS NOT NULL GROUP BY n.reseau, d.day
 
 def monthly_totals_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total validations and distinct stations per network and month (YYYY-MM)."""
-    valid = C.dated(C.valid_fact(spark, data_dir)).withColumn("month", F.date_format("day", "yyyy-MM"))
-    per_month = valid.groupBy("station", "month").agg(F.sum("nb").cast("bigint").alias("total"))
+    days = C.daily_totals(C.valid_fact(spark, data_dir)).withColumn("month", F.date_format("day", "yyyy-MM"))
+    per_month = days.groupBy("station", "month").agg(F.sum("total").cast("bigint").alias("total"))
     paired = per_month.join(C.networks(spark, data_dir), "station", "left")
     return paired.groupBy("reseau", "month").agg(
         F.sum("total").cast("bigint").alias("total"),
@@ -360,12 +360,7 @@ FROM t a LEFT JOIN t b ON a.reseau IS NOT DISTINCT FROM b.reseau AND b.day = a.d
 
 def missing_days_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last reported day of each station and the days missing in between."""
-    days = (
-        C.dated(C.valid_fact(spark, data_dir))
-        .where(F.col("station").isNotNull())
-        .select("station", "day")
-        .distinct()
-    )
+    days = C.daily_totals(C.valid_fact(spark, data_dir)).where(F.col("station").isNotNull()).select("station", "day")
     span = days.groupBy("station").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),

@@ -20,8 +20,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct stations with validations each day (1% relative error)."""
-    rows = C.dated(C.valid_fact(spark, data_dir)).where(F.col("station").isNotNull())
-    return rows.groupBy("day").agg(
+    days = C.daily_totals(C.valid_fact(spark, data_dir)).where(F.col("station").isNotNull())
+    return days.groupBy("day").agg(
         F.approx_count_distinct("station", rsd=DISTINCT_RSD).cast("double").alias("approx_stations")
     )
 
