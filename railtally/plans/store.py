@@ -67,15 +67,18 @@ def refresh_file_report(
     root = store.rstrip("/")
     versions = _committed(spark, root, "progress")
     last_version = versions[-1] if versions else 0
+    # Arrival times stay timestamp_ntz and cross the driver as text, so no time
+    # zone ever applies to them.
     last_time = None
     if last_version:
-        last_time = spark.read.parquet("{}/v={}/progress".format(root, last_version)).first()["last_file_time"]
+        progress = spark.read.parquet("{}/v={}/progress".format(root, last_version))
+        last_time = progress.select(F.col("last_file_time").cast("string")).first()[0]
     new = rows
     if last_time is not None:
-        new = new.where(F.col("file_time") > F.lit(last_time))
+        new = new.where(F.col("file_time") > F.lit(last_time).cast("timestamp_ntz"))
     if until is not None:
-        new = new.where(F.col("file_time") <= F.lit(until))
-    newest = new.agg(F.max("file_time")).first()[0]
+        new = new.where(F.col("file_time") <= F.lit(str(until)).cast("timestamp_ntz"))
+    newest = new.agg(F.max("file_time").cast("string")).first()[0]
     if newest is None:
         if not last_version:
             return spark.createDataFrame([], ", ".join(
@@ -96,9 +99,8 @@ def refresh_file_report(
         schemas.FILE_REPORT_COLUMNS
     )
     report.write.mode("overwrite").parquet(base + "/report")
-    spark.createDataFrame([(newest,)], "last_file_time timestamp_ntz").write.mode("overwrite").parquet(
-        base + "/progress"
-    )
+    progress = spark.createDataFrame([(newest,)], "last_file_time string")
+    progress.select(F.col("last_file_time").cast("timestamp_ntz")).write.mode("overwrite").parquet(base + "/progress")
     return spark.read.parquet(base + "/report")
 
 
