@@ -504,3 +504,41 @@ SELECT 1, reseau, NULL, CAST(sum(nb) AS BIGINT) FROM p GROUP BY 2
 UNION ALL
 SELECT 0, NULL, NULL, CAST(sum(nb) AS BIGINT) FROM p
 """
+
+
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validations per ticket category and month, with the change against the previous month.
+
+    Rows are totalled per (category, raw day text) before days are parsed, then
+    per (category, month); the previous month is joined on the category with
+    nulls matching, so the null category keeps its own series.
+    """
+    per_text = C.valid_fact(spark, data_dir).groupBy("categorie_titre", "jour").agg(
+        F.sum("nb").cast("bigint").alias("_t")
+    )
+    monthly = (
+        C.dated(per_text)
+        .withColumn("month", F.date_format("day", "yyyy-MM"))
+        .groupBy("categorie_titre", "month")
+        .agg(F.sum("_t").cast("bigint").alias("total"))
+    )
+    prev = monthly.select(
+        F.col("categorie_titre").alias("_p_cat"),
+        F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM").alias("_p_month"),
+        F.col("total").alias("prev_total"),
+    )
+    cond = monthly["categorie_titre"].eqNullSafe(prev["_p_cat"]) & (monthly["month"] == prev["_p_month"])
+    joined = monthly.join(prev, cond, "left")
+    return joined.select(
+        "categorie_titre", "month", "total", "prev_total", (F.col("total") - F.col("prev_total")).alias("change")
+    )
+
+
+CATEGORY_MONTHLY_TREND_SQL = f"""
+WITH {_V}, {_D}, m AS (
+  SELECT categorie_titre, strftime(day, '%Y-%m') AS month, CAST(sum(nb) AS BIGINT) AS total
+  FROM dated WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT a.categorie_titre, a.month, a.total, b.total AS prev_total, a.total - b.total AS change
+FROM m a LEFT JOIN m b ON a.categorie_titre IS NOT DISTINCT FROM b.categorie_titre
+  AND strftime(CAST(b.month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = a.month
+"""
