@@ -27,9 +27,9 @@ MAX_BROADCAST_FILES = 2_000_000
 
 
 def _written(df: DataFrame, path: str | None, name: str) -> DataFrame:
-    """Write ``df`` as its own Parquet table and return the stored rows."""
+    """Write ``df`` as its own Parquet table (a new folder) and return the stored rows."""
     target = path or scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return df.sparkSession.read.parquet(target)
 
 

@@ -9,7 +9,8 @@
 
 Every update writes a new version folder (see :mod:`railtally.sinks.store`);
 a version only counts once its last part is written, so an interrupted run
-leaves the previous state intact and a rerun with nothing new changes nothing.
+leaves the previous state intact, a rerun with nothing new changes nothing, and
+no folder is ever deleted.
 """
 
 from __future__ import annotations
@@ -21,21 +22,9 @@ from railtally import schemas
 from railtally.functions.validity import int_valid, parse_int
 from railtally.operators import cleaning, enrich, nested
 from railtally.plans import reports
-from railtally.sinks.store import VersionedTable, _fs
+from railtally.sinks.store import VersionedTable
 from railtally.sources import tables
-from railtally.util import scratch_path
-
-
-def _committed(spark: SparkSession, root: str, part: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/{}/_SUCCESS".format(part))):
-            out.append(int(name[2:]))
-    return sorted(out)
+from railtally.util import attempt_name, committed_attempts, scratch_path
 
 
 def add_totals(current: DataFrame, increment: DataFrame, key: str, value: str) -> DataFrame:
@@ -65,13 +54,13 @@ def refresh_file_report(
     written in that order; it counts once the last is written.
     """
     root = store.rstrip("/")
-    versions = _committed(spark, root, "progress")
-    last_version = versions[-1] if versions else 0
+    versions = committed_attempts(spark, root, "v", marker="progress/_SUCCESS")
+    last_version = max(versions) if versions else 0
     # Arrival times stay timestamp_ntz and cross the driver as text, so no time
     # zone ever applies to them.
     last_time = None
     if last_version:
-        progress = spark.read.parquet("{}/v={}/progress".format(root, last_version))
+        progress = spark.read.parquet(versions[last_version] + "/progress")
         last_time = progress.select(F.col("last_file_time").cast("string")).first()[0]
     new = rows
     if last_time is not None:
@@ -84,23 +73,24 @@ def refresh_file_report(
             return spark.createDataFrame([], ", ".join(
                 "{} {}".format(c, t) for c, t in zip(schemas.FILE_REPORT_COLUMNS, ["string", "bigint", "string", "string", "int"])
             ))
-        return spark.read.parquet("{}/v={}/report".format(root, last_version))
+        return spark.read.parquet(versions[last_version] + "/report")
     increment = reports.station_totals(tables.validations_as_file(new))
     if last_version:
-        current = spark.read.parquet("{}/v={}/totals".format(root, last_version))
+        current = spark.read.parquet(versions[last_version] + "/totals")
         totals = add_totals(current, increment, "STATION", "NBRE_VALIDATION")
     else:
         totals = increment
-    version = last_version + 1
-    base = "{}/v={}".format(root, version)
-    totals.write.mode("overwrite").parquet(base + "/totals")
+    base = "{}/{}".format(root, attempt_name("v", last_version + 1))
+    totals.write.mode("errorifexists").parquet(base + "/totals")
     stored = spark.read.parquet(base + "/totals")
     report = enrich.join_station_file(stored, cleaning.station_attributes(stations)).select(
         schemas.FILE_REPORT_COLUMNS
     )
-    report.write.mode("overwrite").parquet(base + "/report")
+    report.write.mode("errorifexists").parquet(base + "/report")
     progress = spark.createDataFrame([(newest,)], "last_file_time string")
-    progress.select(F.col("last_file_time").cast("timestamp_ntz")).write.mode("overwrite").parquet(base + "/progress")
+    progress.select(F.col("last_file_time").cast("timestamp_ntz")).write.mode("errorifexists").parquet(
+        base + "/progress"
+    )
     return spark.read.parquet(base + "/report")
 
 

@@ -1,38 +1,17 @@
 """Versioned tables for jobs that update stored results in place.
 
-A table lives in a root folder as ``v=<n>`` sub-folders; version ``n`` is
-committed once Spark's writer has finished it (its ``_SUCCESS`` marker).  An
-update writes the next version and never touches the current one, so a job
-that dies mid-write leaves the previous version readable, and a rerun simply
-writes that version again.  Folders are listed through the Hadoop file system
-of the path, so the same code works on local disks and distributed stores.
+A table lives in a root folder as ``v=<n>-<token>`` sub-folders.  An update
+writes version ``n + 1`` into a new folder and never touches an existing one;
+the version counts once Spark's writer has finished it (its ``_SUCCESS``
+marker).  A job that dies mid-write leaves the previous version readable, and a
+rerun writes a fresh attempt of the same version.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    versions = []
-    for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            versions.append(int(m.group(1)))
-    return sorted(versions)
+from railtally.util import attempt_name, committed_attempts
 
 
 class VersionedTable:
@@ -42,19 +21,19 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def version(self) -> int | None:
-        versions = committed_versions(self.spark, self.root)
-        return versions[-1] if versions else None
+    def _versions(self) -> dict[int, str]:
+        return committed_attempts(self.spark, self.root, "v")
 
-    def path(self, version: int) -> str:
-        return "{}/v={}".format(self.root, version)
+    def version(self) -> int | None:
+        versions = self._versions()
+        return max(versions) if versions else None
 
     def read(self) -> DataFrame | None:
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(self.path(v))
+        versions = self._versions()
+        return self.spark.read.parquet(versions[max(versions)]) if versions else None
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return the stored rows."""
-        v = (self.version() or 0) + 1
-        df.write.mode("overwrite").parquet(self.path(v))
-        return self.spark.read.parquet(self.path(v))
+        target = "{}/{}".format(self.root, attempt_name("v", (self.version() or 0) + 1))
+        df.write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target)

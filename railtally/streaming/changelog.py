@@ -1,48 +1,45 @@
-"""An idempotent sink for streaming aggregates: one changelog folder per epoch.
+"""An exactly-once sink for streaming aggregates: one changelog folder per epoch.
 
 In ``update`` mode each micro-batch emits the groups whose value changed.  The
-sink overwrites ``epoch=<id>`` with exactly those rows, so a micro-batch that is
-replayed after a failure or a restart rewrites its own folder and nothing is
-counted twice.  The current table is the latest version of every key: the
-newest snapshot plus the epochs written after it.  Every ``compact_every``
-epochs the sink folds the log into a new snapshot, so reading the table never
-scans more than that many epochs plus one snapshot, however long the stream
-runs.
+sink writes them to a new ``log/epoch=<id>-<token>`` folder.  A micro-batch
+replayed after a failure or a restart produces the same rows, so a reader takes
+one committed attempt per epoch and nothing is counted twice; no folder is ever
+deleted.  The current table is the latest version of every key: the newest
+snapshot plus the epochs after it.  Every ``compact_every`` epochs the sink
+folds the log into a new snapshot, so reading the table never scans more than
+that many epochs plus one snapshot, however long the stream runs.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_EPOCH = re.compile(r"^epoch=(\d+)$")
-
+from railtally.util import attempt_name, committed_attempts
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-
-def epochs(spark: SparkSession, path: str) -> list[int]:
-    """Epoch ids of the committed ``epoch=<id>`` folders under ``path``, ascending."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        m = _EPOCH.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def epochs(spark: SparkSession, path: str) -> dict[int, str]:
+    """Epoch id -> one committed ``epoch=<id>-<token>`` folder under ``path``."""
+    return committed_attempts(spark, path, "epoch")
 
 
 def has_epochs(spark: SparkSession, path: str) -> bool:
     return bool(epochs(spark, path))
 
 
+def read_epochs(spark: SparkSession, chosen: dict[int, str]) -> DataFrame:
+    """The rows of the chosen epoch folders in one scan, with their epoch id."""
+    folders = [chosen[e] for e in sorted(chosen)]
+    rows = spark.read.parquet(*folders)
+    return rows.withColumn(
+        "epoch", F.regexp_extract(F.col("_metadata.file_path"), r"epoch=(\d+)-", 1).cast("bigint")
+    )
+
+
+def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+    df.write.mode("errorifexists").parquet("{}/{}".format(path.rstrip("/"), attempt_name("epoch", epoch_id)))
+
+
 def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
     return latest.select(*keys, *[F.col("_v." + v).alias(v) for v in values])
@@ -53,19 +50,17 @@ def current_table(
 ) -> DataFrame:
     """The value of each key in its latest epoch (keys may be null), up to ``upto`` if given."""
     root = root.rstrip("/")
-    snaps = [e for e in epochs(spark, root + "/snapshot") if upto is None or e <= upto]
-    base = snaps[-1] if snaps else -1
-    logged = [e for e in epochs(spark, root + "/log") if e > base and (upto is None or e <= upto)]
+    snaps = {e: p for e, p in epochs(spark, root + "/snapshot").items() if upto is None or e <= upto}
+    base = max(snaps) if snaps else -1
+    logged = {e: p for e, p in epochs(spark, root + "/log").items() if e > base and (upto is None or e <= upto)}
     parts = []
     if snaps:
-        parts.append(spark.read.parquet("{}/snapshot/epoch={}".format(root, base)).withColumn("epoch", F.lit(base)))
-    for e in logged:
-        parts.append(spark.read.parquet("{}/log/epoch={}".format(root, e)).withColumn("epoch", F.lit(e)))
+        parts.append(read_epochs(spark, {base: snaps[base]}).select(*keys, *values, "epoch"))
+    if logged:
+        parts.append(read_epochs(spark, logged).select(*keys, *values, "epoch"))
     if not parts:
         return spark.createDataFrame([], schema)
-    log = parts[0]
-    for more in parts[1:]:
-        log = log.unionByName(more)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return _latest(log, keys, values)
 
 
@@ -78,11 +73,11 @@ class EpochChangelog:
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet("{}/log/epoch={}".format(self.root, epoch_id))
+        write_epoch(batch, self.root + "/log", epoch_id)
         if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
             spark = batch.sparkSession
             snapshot = current_table(spark, self.root, self.keys, self.values, self.schema, upto=epoch_id)
-            snapshot.write.mode("overwrite").parquet("{}/snapshot/epoch={}".format(self.root, epoch_id))
+            write_epoch(snapshot, self.root + "/snapshot", epoch_id)
 
 
 def latest_by_key(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str) -> DataFrame:

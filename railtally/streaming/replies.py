@@ -4,7 +4,8 @@ Reply files are read as they arrive.  Each micro-batch sends unusable replies
 (failed status, or a body that is not a well-formed reply) to an error table,
 and upserts the records of the usable ones by id into the registry, keeping the
 version from the latest reply.  The upsert is idempotent, so replaying a
-micro-batch after a restart from the checkpoint leaves the same registry.
+micro-batch after a restart from the checkpoint leaves the same registry, and
+its error rows go to a new attempt folder of which readers take one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from railtally.functions import replies as R
 from railtally.operators import nested
 from railtally.plans.store import RECORD_COLUMNS, upsert_station_records
 from railtally.sinks.store import VersionedTable
-from railtally.streaming.changelog import has_epochs
+from railtally.streaming.changelog import epochs, read_epochs, write_epoch
 from railtally.streaming.validations import run_to_end
 
 REPLY_SCHEMA = "reply_id bigint, endpoint string, request string, status int, body string, received_at timestamp_ntz"
@@ -54,7 +55,7 @@ class ReplyIngest:
             ).alias("error"),
             "received_at",
         )
-        errors.write.mode("overwrite").parquet("{}/errors/epoch={}".format(self.root, epoch_id))
+        write_epoch(errors, self.root + "/errors", epoch_id)
         records = nested.reply_records(batch.where(usable_flag), ["reply_id", "received_at"])
         upsert_station_records(spark, self.root + "/registry", records)
 
@@ -78,6 +79,6 @@ def ingest_replies(
             "id bigint, station string, reseau string, ville string, arrondissement bigint, traffic bigint, "
             "listCorrespondance array<string>, received_at timestamp_ntz",
         )
-    errors_path = root.rstrip("/") + "/errors"
-    errors = spark.read.parquet(errors_path) if has_epochs(spark, errors_path) else spark.createDataFrame([], ERROR_SCHEMA)
+    chosen = epochs(spark, root.rstrip("/") + "/errors")
+    errors = read_epochs(spark, chosen).drop("epoch") if chosen else spark.createDataFrame([], ERROR_SCHEMA)
     return registry.select(*RECORD_COLUMNS), errors

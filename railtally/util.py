@@ -9,6 +9,7 @@ local checkpoints are never used.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 import uuid
@@ -41,13 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` once and return a DataFrame reading the stored result.
 
-    With ``path`` the rows are written there as Parquet; otherwise a reliable
+    With ``path`` (a folder that must not exist yet) the rows are written there
+    as Parquet; otherwise a reliable
     checkpoint is taken.  Either way later actions do not recompute the input
     plan, which matters when it calls an outside service or samples data.
     """
     spark = df.sparkSession
     if path is not None:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
@@ -101,3 +103,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     if stored.count() <= max_rows:
         return F.broadcast(stored), True
     return stored, False
+
+
+_ATTEMPT = re.compile(r"^(?P<prefix>[a-z]+)=(?P<n>\d+)-(?P<token>[0-9a-f]+)$")
+
+
+def attempt_name(prefix: str, n: int) -> str:
+    """A new, unique folder name ``<prefix>=<n>-<token>`` for one write attempt."""
+    return "{}={}-{}".format(prefix, n, uuid.uuid4().hex[:12])
+
+
+def committed_attempts(spark: SparkSession, root: str, prefix: str, marker: str = "_SUCCESS") -> dict[int, str]:
+    """For each number ``n``, the path of one committed ``<prefix>=<n>-<token>`` folder under ``root``.
+
+    A folder counts once ``marker`` (relative to it) exists, which Spark's
+    writer creates last.  Attempts of the same number hold the same content, so
+    the first by name is taken.  Listing goes through the Hadoop file system of
+    the path, so it works on local disks and distributed stores alike.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return {}
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(base), key=lambda s: s.getPath().getName()):
+        m = _ATTEMPT.match(status.getPath().getName())
+        if not m or m.group("prefix") != prefix:
+            continue
+        n = int(m.group("n"))
+        if n not in found and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+            found[n] = "{}/{}".format(root.rstrip("/"), status.getPath().getName())
+    return found
