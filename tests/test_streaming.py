@@ -58,10 +58,10 @@ def test_running_totals_and_restart(spark, workdir):
 def test_late_rows_are_discarded_per_file(spark, workdir):
     src = os.path.join(workdir, "in")
     _files(src)
-    for per_trigger in (1, 4):
+    for per_trigger, compact in ((1, 50), (4, 50), (1, 2)):
         table, discarded = streams.daily_totals_stream(
-            spark, src, workdir + "/ck{}".format(per_trigger), workdir + "/d{}".format(per_trigger),
-            files_per_trigger=per_trigger,
+            spark, src, workdir + "/ck{}{}".format(per_trigger, compact), workdir + "/d{}{}".format(per_trigger, compact),
+            files_per_trigger=per_trigger, compact_every=compact,
         )
         got = {(r.station, r.day.isoformat()): r.total for r in table.collect()}
         assert ("ALPHA", "2015-01-12") not in got
