@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railtally.functions.validity import int_valid, measure, parse_day
 from railtally.sources import tables
 
-# DuckDB fragments that restate the same rules, used by the reference SQL of
+# DuckDB fragments that restate the same rules, used by the DuckDB statements of
 # the queries (each statement is self-contained).
 SQL_INT_VALID = "({c} IS NULL OR (regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS INTEGER) IS NOT NULL))"
 SQL_BIGINT_VALID = "({c} IS NULL OR (regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS BIGINT) IS NOT NULL))"

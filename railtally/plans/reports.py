@@ -159,3 +159,36 @@ def report_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted file report computed from the stored tables."""
     return sorted_file_report(fact(spark, data_dir), dimension(spark, data_dir))
+
+
+# DuckDB statements of the reports over the stored tables (views named as the tables).
+_IV = "({c} IS NULL OR (regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS INTEGER) IS NOT NULL))"
+
+FILE_REPORT_SQL = f"""
+WITH t AS (SELECT station, CAST(sum(TRY_CAST(nb_vald AS INTEGER)) AS BIGINT) AS total
+           FROM validation_rows WHERE {_IV.format(c='nb_vald')} GROUP BY station),
+a AS (SELECT reseau, station, ville, TRY_CAST(arrondissement AS INTEGER) AS arrondissement
+      FROM station_traffic WHERE {_IV.format(c='arrondissement')})
+SELECT t.station AS STATION, t.total AS NBRE_VALIDATION, a.reseau AS RESEAU, a.ville AS VILLE,
+       a.arrondissement AS ARRONDISSEMENT
+FROM t LEFT JOIN a ON t.station = a.station
+"""
+
+REPORT_FROM_FILES_SQL = FILE_REPORT_SQL
+
+LOOKUP_REPORT_SQL = """
+WITH valid AS (SELECT * FROM validation_rows WHERE nb_vald IS NULL OR
+  (regexp_full_match(nb_vald, '[+-]?[0-9]+') AND TRY_CAST(nb_vald AS INTEGER) IS NOT NULL)),
+totals AS (SELECT station, CAST(sum(TRY_CAST(nb_vald AS INTEGER)) AS BIGINT) AS nbreValidation
+           FROM valid GROUP BY station)
+SELECT t.station, t.nbreValidation, r.arrondissement, r.id,
+       CASE WHEN r.list_correspondance IS NULL THEN '{}'
+            ELSE '{"listCorrespondance":' || CAST(to_json(r.list_correspondance) AS VARCHAR) || '}' END
+         AS listCorrespondance,
+       r.reseau, r.traffic, r.ville
+FROM totals t LEFT JOIN station_records r ON t.station = r.station
+"""
+
+REPORT_FROM_REGISTRY_SQL = LOOKUP_REPORT_SQL
+REPORT_FROM_FLAT_LOOKUP_SQL = LOOKUP_REPORT_SQL
+REPORT_FROM_ENVELOPE_LOOKUP_SQL = LOOKUP_REPORT_SQL

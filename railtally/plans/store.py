@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from railtally import schemas
 from railtally.functions.validity import int_valid, parse_int
 from railtally.operators import cleaning, enrich, nested
-from railtally.plans import reports
+from railtally.plans import replies, reports
 from railtally.sinks.store import VersionedTable
 from railtally.sources import tables
 from railtally.util import attempt_name, committed_attempts, scratch_path
@@ -215,3 +215,15 @@ UNION ALL
 SELECT s.station, s.reseau, s.ville, s.arrondissement, s.traffic, s.id
 FROM s WHERE NOT EXISTS (SELECT 1 FROM base b WHERE s.station = b.station AND s.reseau = b.reseau)
 """
+
+
+LATEST_STATION_RECORDS_SQL = replies.SQL_REPLY_PRELUDE + """
+, latest AS (
+  SELECT id, arg_max({'station': station, 'reseau': reseau, 'ville': ville, 'arrondissement': arrondissement,
+                      'traffic': traffic, 'listCorrespondance': listCorrespondance, 'received_at': received_at},
+                     (received_at, reply_id)) AS r
+  FROM records WHERE id IS NOT NULL GROUP BY id)
+SELECT id, r.station, r.reseau, r.ville, r.arrondissement, r.traffic, r.listCorrespondance, r.received_at FROM latest
+"""
+
+INCREMENTAL_REPORT_REFRESH_SQL = reports.FILE_REPORT_SQL

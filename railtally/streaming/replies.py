@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions import replies as R
 from railtally.operators import nested
-from railtally.plans.store import RECORD_COLUMNS, upsert_station_records
+from railtally.plans.store import LATEST_STATION_RECORDS_SQL, RECORD_COLUMNS, upsert_station_records
 from railtally.sinks.store import VersionedTable
 from railtally.streaming.changelog import epochs, read_epochs, write_epoch
 from railtally.streaming.validations import run_to_end
@@ -82,3 +82,7 @@ def ingest_replies(
     chosen = epochs(spark, root.rstrip("/") + "/errors")
     errors = read_epochs(spark, chosen).drop("epoch") if chosen else spark.createDataFrame([], ERROR_SCHEMA)
     return registry.select(*RECORD_COLUMNS), errors
+
+
+# The registry after all replies are ingested equals the batch one built from the log.
+REPLY_INGEST_SQL = LATEST_STATION_RECORDS_SQL
