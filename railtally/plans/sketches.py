@@ -1,8 +1,9 @@
-"""Approximate answers with bounded memory: distinct counts, quantiles, heavy hitters.
+"""Answers with bounded memory: distinct counts, quantiles, heavy hitters.
 
 ``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
 mergeable quantile summary) keep a fixed-size sketch per group, merged across
-tasks, whatever the number of rows.
+tasks, whatever the number of rows.  Heavy hitters are found through a fixed
+number of hash buckets, then summed exactly for the few candidate stations.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from railtally.functions.validity import is_int_text, parse_int
 from railtally.plans import common as C
 from railtally.sources import tables
+from railtally.util import materialize
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
+HEAVY_HITTER_BUCKETS = 4096
 
 
 def approx_distinct_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +42,33 @@ def approx_daily_quantiles_by_network(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def heavy_hitter_stations(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Stations carrying at least ``share`` of all validations.
+def heavy_hitter_stations(
+    spark: SparkSession, data_dir: str, share: float = 0.01, buckets: int = HEAVY_HITTER_BUCKETS
+) -> DataFrame:
+    """Stations carrying at least ``share`` of all validations, with bounded memory.
 
-    The sums per station are partial aggregates combined map-side (one running
-    sum per station and task, spilled when memory is short), then compared with
-    the grand total, a single number.  The totals reported are exact.
+    Stations are hashed into ``buckets`` buckets and summed per bucket, so the
+    first pass keeps at most ``buckets`` running sums per task whatever the
+    number of stations.  Measures are non-negative, so a station holding
+    ``share`` of the total lies in a bucket holding at least that much; there
+    are at most ``1 / share`` such buckets.  Only the stations of those buckets
+    are summed in the second pass, which makes the reported totals exact.
     """
-    rows = tables.validation_rows(spark, data_dir).where(
-        is_int_text("nb_vald") & F.col("station").isNotNull()
-    ).withColumn("nb", parse_int("nb_vald")).where(F.col("nb") >= 0)
-    totals = rows.groupBy("station").agg(F.sum("nb").cast("double").alias("approx_total"))
-    grand = totals.agg(F.sum("approx_total")).first()[0] or 0.0
-    return totals.where(F.col("approx_total") >= F.lit(share * grand))
+    rows = (
+        tables.validation_rows(spark, data_dir)
+        .where(is_int_text("nb_vald") & F.col("station").isNotNull())
+        .select("station", parse_int("nb_vald").alias("nb"))
+        .where(F.col("nb") >= 0)
+        .withColumn("_bucket", F.pmod(F.xxhash64("station"), F.lit(buckets)))
+    )
+    per_bucket = materialize(rows.groupBy("_bucket").agg(F.sum("nb").alias("_sum")))
+    grand = per_bucket.agg(F.sum("_sum")).first()[0] or 0
+    threshold = share * grand
+    # At most 1 / share buckets can reach the threshold: a bounded broadcast.
+    heavy = per_bucket.where(F.col("_sum") >= F.lit(threshold)).select("_bucket")
+    candidates = rows.join(F.broadcast(heavy), "_bucket", "left_semi")
+    totals = candidates.groupBy("station").agg(F.sum("nb").cast("double").alias("approx_total"))
+    return totals.where(F.col("approx_total") >= F.lit(threshold))
 
 
 HEAVY_HITTER_STATIONS_SQL = """

@@ -137,3 +137,9 @@ def test_spelling_keys_and_variants(spark, sf001):
     for v in counts:
         tgroups[town_key(v)].add(v)
     assert towns == {v: counts[v] for ks in tgroups.values() if len(ks) > 1 for v in ks}
+
+
+def test_heavy_hitters_do_not_depend_on_the_bucket_count(spark, sf001):
+    wide = sorted(map(tuple, sketches.heavy_hitter_stations(spark, sf001).collect()))
+    for buckets in (1, 7, 100000):
+        assert sorted(map(tuple, sketches.heavy_hitter_stations(spark, sf001, buckets=buckets).collect())) == wide
