@@ -26,17 +26,17 @@ NOT_JSON = "not_json"
 WRONG_SHAPE = "wrong_shape"
 
 
-def _variant(body: Column) -> Column:
-    return F.try_parse_json(body)
+def _once(body: Column, check) -> Column:
+    """``check(v)`` with ``v`` the body parsed once as a VARIANT (null when not JSON).
 
-
-def is_json(body: Column) -> Column:
-    """True when the body parses as a JSON value; false for null or broken text."""
-    return F.coalesce(_variant(body).isNotNull(), F.lit(False))
+    The parse is the expensive part; binding it as the variable of a
+    one-element ``transform`` evaluates it once per row however often the check
+    refers to it, and keeps the optimizer from copying it into filters.
+    """
+    return F.element_at(F.transform(F.array(F.try_parse_json(body)), check), 1)
 
 
-def flat_well_formed(body: Column) -> Column:
-    v = _variant(body)
+def _flat_shape(v: Column) -> Column:
     items = F.try_variant_get(v, "$", "array<variant>")
     obj = F.try_variant_get(v, "$", "map<string,variant>")
     all_objects = F.forall(items, lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull())
@@ -44,32 +44,48 @@ def flat_well_formed(body: Column) -> Column:
     return F.coalesce(items.isNotNull() & all_objects, F.lit(False)) | single
 
 
-def envelope_well_formed(body: Column) -> Column:
-    v = _variant(body)
+def _envelope_shape(v: Column) -> Column:
     obj = F.try_variant_get(v, "$", "map<string,variant>")
     inner = F.try_variant_get(v, "$." + schemas.ENVELOPE_KEY, "array<variant>")
     return F.coalesce(obj.isNotNull() & inner.isNotNull(), F.lit(False))
 
 
-def well_formed(body: Column, endpoint: Column | str) -> Column:
-    """Shape check choosing the rule by endpoint (a column or a fixed name)."""
+def _shape(v: Column, endpoint: Column | str) -> Column:
     if isinstance(endpoint, str):
-        return flat_well_formed(body) if endpoint == FLAT else envelope_well_formed(body)
+        return _flat_shape(v) if endpoint == FLAT else _envelope_shape(v)
     return (
-        F.when(endpoint == FLAT, flat_well_formed(body))
-        .when(endpoint == ENVELOPE, envelope_well_formed(body))
+        F.when(endpoint == FLAT, _flat_shape(v))
+        .when(endpoint == ENVELOPE, _envelope_shape(v))
         .otherwise(F.lit(False))
     )
 
 
 def parse_error(body: Column, endpoint: Column | str) -> Column:
     """``not_json``, ``wrong_shape`` or null for a well-formed body."""
-    return (
-        F.when(~is_json(body), F.lit(NOT_JSON))
-        .when(~well_formed(body, endpoint), F.lit(WRONG_SHAPE))
+    return _once(
+        body,
+        lambda v: F.when(v.isNull(), F.lit(NOT_JSON)).when(~_shape(v, endpoint), F.lit(WRONG_SHAPE)),
     )
 
 
+def is_json(body: Column) -> Column:
+    """True when the body parses as a JSON value; false for null or broken text."""
+    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
+
+
+def well_formed(body: Column, endpoint: Column | str) -> Column:
+    """Shape check choosing the rule by endpoint (a column or a fixed name); false when not JSON."""
+    return parse_error(body, endpoint).isNull()
+
+
+def flat_well_formed(body: Column) -> Column:
+    return well_formed(body, FLAT)
+
+
+def envelope_well_formed(body: Column) -> Column:
+    return well_formed(body, ENVELOPE)
+
+
 def flat_records(body: Column) -> Column:
     """The record list of a well-formed flat body (a single object becomes one record)."""
     return F.from_json(body, schemas.RECORD_LIST)
