@@ -61,7 +61,12 @@ class ReplyIngest:
 
 
 def ingest_replies(
-    spark: SparkSession, source: str, checkpoint: str, root: str, files_per_trigger: int = 4
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    root: str,
+    files_per_trigger: int = 4,
+    stop_after_batches: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run (or resume) reply ingestion; returns (registry, error table)."""
     query = (
@@ -71,7 +76,7 @@ def ingest_replies(
         .trigger(availableNow=True)
         .start()
     )
-    run_to_end(query)
+    run_to_end(query, stop_after_batches)
     registry = VersionedTable(spark, root.rstrip("/") + "/registry").read()
     if registry is None:
         registry = spark.createDataFrame(

@@ -69,6 +69,8 @@ def test_late_rows_are_discarded_per_file(spark, workdir):
         assert got[("CHARLIE", "2015-01-13")] is None
         assert got[("ALPHA", "2015-01-09")] == 10 and got[(None, "2015-01-20")] == 3
         assert discarded == 1
+    final = {(r.station, r.day.isoformat()) for r in streams.final_daily_totals(spark, workdir + "/d150").collect()}
+    assert final == {("ALPHA", "2015-01-09"), ("ALPHA", "2015-01-13"), ("CHARLIE", "2015-01-13")}
 
 
 def test_reply_ingest_equals_batch_registry(spark, sf0001, workdir):
@@ -77,6 +79,7 @@ def test_reply_ingest_equals_batch_registry(spark, sf0001, workdir):
     replies = tables.lookup_replies(spark, sf0001)
     src = os.path.join(workdir, "replies")
     replies.repartitionByRange(3, "received_at", "reply_id").write.parquet(src)
+    reply_streams.ingest_replies(spark, src, workdir + "/ck", workdir + "/reg", files_per_trigger=1, stop_after_batches=1)
     registry, errors = reply_streams.ingest_replies(spark, src, workdir + "/ck", workdir + "/reg", files_per_trigger=1)
     batch = store.latest_station_records(spark, sf0001, workdir + "/batch-reg")
     assert _rows(registry) == _rows(batch)
