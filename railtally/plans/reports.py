@@ -16,6 +16,8 @@ by the directory (see :func:`railtally.sinks.csv.publish_outputs`).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,17 @@ from railtally.operators import batching, cleaning, enrich, nested
 from railtally.operators.aggregates import sum_by_station
 from railtally.sinks.csv import publish_outputs
 from railtally.sources import csv_files, lookup, tables
+from railtally.operators.aggregates import row_count
 from railtally.util import materialize
 
+log = logging.getLogger(__name__)
+
+
+def _log_count(what: str, df: DataFrame) -> None:
+    """Log the number of rows of ``df``; the count runs only when INFO logging is on."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %d rows", what, row_count(df).first()[0])
+
 
 def file_order() -> list[Column]:
     """Report order: station (binary, nulls first), ties broken on the other columns."""
@@ -73,6 +84,7 @@ def run_file_job(spark: SparkSession, directory: str, layout: str | None = None)
     """Whole file job: read both files in ``directory``, report, publish, return the report."""
     validations = csv_files.read_validations_text(spark, _input(directory, schemas.VALIDATIONS_FILE))
     stations = csv_files.read_stations_text(spark, _input(directory, schemas.STATIONS_FILE))
+    _log_count("station rows kept", cleaning.station_attributes(stations))
     report = materialize(sorted_file_report(validations, stations))
     publish_outputs(report, directory, file_order(), layout, materialized=True)
     return report
@@ -129,6 +141,7 @@ def run_lookup_job(
         backoff=backoff,
     )
     records = fetched_records(fetched, envelope)
+    _log_count("station records fetched", records)
     report = materialize(lookup_report(totals, records).orderBy(*lookup_order()))
     publish_outputs(report, directory, lookup_order(), layout, materialized=True)
     return report
