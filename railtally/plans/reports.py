@@ -158,14 +158,17 @@ def registry_report(validations: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored validation rows under the fact file's column names."""
     return tables.validations_as_file(tables.validation_rows(spark, data_dir))
 
 
 def dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored traffic rows under the dimension file's column names."""
     return tables.stations_as_file(tables.station_traffic(spark, data_dir))
 
 
 def report_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup report built from the stored copy of the service's records."""
     return registry_report(fact(spark, data_dir), tables.station_records(spark, data_dir))
 
 
