@@ -15,6 +15,7 @@ so callers can adapt to how a service wants requests sent.
 
 from __future__ import annotations
 
+import json
 import socket
 import time
 import urllib.error
@@ -50,6 +51,15 @@ def is_retryable(status: int) -> bool:
     return status == 429 or 500 <= status <= 599
 
 
+def retry_after(text: str | None) -> float | None:
+    """Seconds a rate-limited reply asks to wait (a JSON ``retryAfter`` number), if any."""
+    try:
+        value = json.loads(text).get("retryAfter") if text else None
+    except (ValueError, AttributeError):
+        return None
+    return float(value) if isinstance(value, (int, float)) and value >= 0 else None
+
+
 def call_with_retries(
     transport: Transport,
     url: str,
@@ -59,10 +69,16 @@ def call_with_retries(
     max_attempts: int,
     backoff: float,
     sleep: Callable[[float], None] = time.sleep,
+    max_wait: float = 30.0,
 ) -> tuple[int, str, int]:
-    """One answered call: (status 200, text, attempts used); raises LookupFailed otherwise."""
+    """One answered call: (status 200, text, attempts used); raises LookupFailed otherwise.
+
+    Waits double from ``backoff`` between attempts; a 429 reply that names a
+    ``retryAfter`` is waited at least that long, never more than ``max_wait``.
+    """
     last = "no attempt made"
     for attempt in range(max_attempts):
+        wait = backoff * (2**attempt)
         try:
             status, text = transport(url, body, headers, timeout)
         except RETRYABLE_ERRORS as err:
@@ -73,8 +89,11 @@ def call_with_retries(
             if not is_retryable(status):
                 raise LookupFailed("lookup of {} failed with HTTP {}".format(body[:200], status))
             last = "HTTP {}".format(status)
+            asked = retry_after(text) if status == 429 else None
+            if asked is not None:
+                wait = max(wait, asked)
         if attempt + 1 < max_attempts:
-            sleep(backoff * (2**attempt))
+            sleep(min(wait, max_wait))
     raise LookupFailed(
         "lookup of {} failed after {} attempts, last: {}".format(body[:200], max_attempts, last)
     )
