@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.text import station_name_key, town_name_key
-from railtally.functions.validity import int_valid, is_int_text, parse_day, parse_int
+from railtally.functions.validity import int_valid, parse_day, parse_int
 from railtally.operators import cleaning
 from railtally.operators.batching import numbered_keys, station_keys
 from railtally.plans import common as C

@@ -1,15 +1,11 @@
 """Batching, request bodies, the lookup call and reply binding, with an in-process service."""
 
 import json
-import os
-import sys
 import tempfile
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
 
-from railtally import schemas
 from railtally.operators import batching, enrich, nested
 from railtally.plans import reports
 from railtally.sources import lookup
