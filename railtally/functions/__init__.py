@@ -1,0 +1 @@
+"""Column expressions: integer validity, day parsing, reply shapes, spelling keys."""

@@ -1,0 +1 @@
+"""Queries of (spark, data folder) and the report jobs built from the operators."""

@@ -1,0 +1 @@
+"""Outputs: CSV and row-text report sinks, versioned stored tables."""

@@ -1,0 +1 @@
+"""Inputs: positional CSV readers, stored-table readers, the batched HTTP lookup."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: running totals, late-row allowance, reply ingestion."""
