@@ -542,3 +542,41 @@ SELECT a.categorie_titre, a.month, a.total, b.total AS prev_total, a.total - b.t
 FROM m a LEFT JOIN m b ON a.categorie_titre IS NOT DISTINCT FROM b.categorie_titre
   AND strftime(CAST(b.month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = a.month
 """
+
+
+def weekend_ratio_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily validations on weekends against weekdays, per station.
+
+    Over days with a non-null total, per named station: the number of weekdays
+    (Monday to Friday) and weekend days with a total, their mean totals, and
+    the weekend mean divided by the weekday mean (null when the latter is
+    missing or zero).
+    """
+    days = C.daily_totals(C.valid_fact(spark, data_dir)).where(
+        F.col("station").isNotNull() & F.col("total").isNotNull()
+    )
+    weekend = F.weekday("day") >= 5
+    per_station = days.groupBy("station").agg(
+        F.count(F.when(~weekend, F.lit(1))).cast("bigint").alias("weekday_days"),
+        F.avg(F.when(~weekend, F.col("total"))).alias("weekday_avg"),
+        F.count(F.when(weekend, F.lit(1))).cast("bigint").alias("weekend_days"),
+        F.avg(F.when(weekend, F.col("total"))).alias("weekend_avg"),
+    )
+    ratio = F.when(F.col("weekday_avg") != 0, F.col("weekend_avg") / F.col("weekday_avg"))
+    return per_station.withColumn("weekend_ratio", ratio.cast("double"))
+
+
+WEEKEND_RATIO_BY_STATION_SQL = f"""
+WITH {_V}, {_D}, d AS (
+  SELECT station, day, sum(nb) AS total FROM dated WHERE day IS NOT NULL AND station IS NOT NULL GROUP BY 1, 2),
+s AS (
+  SELECT station,
+         count(*) FILTER (WHERE isodow(day) <= 5) AS weekday_days,
+         avg(total) FILTER (WHERE isodow(day) <= 5) AS weekday_avg,
+         count(*) FILTER (WHERE isodow(day) >= 6) AS weekend_days,
+         avg(total) FILTER (WHERE isodow(day) >= 6) AS weekend_avg
+  FROM d WHERE total IS NOT NULL GROUP BY station)
+SELECT station, weekday_days, weekday_avg, weekend_days, weekend_avg,
+       CASE WHEN weekday_avg <> 0 THEN weekend_avg / weekday_avg END AS weekend_ratio
+FROM s
+"""
