@@ -24,7 +24,7 @@ from railtally.operators import cleaning, enrich, nested
 from railtally.plans import replies, reports
 from railtally.sinks.store import VersionedTable
 from railtally.sources import tables
-from railtally.util import attempt_name, committed_attempts, scratch_path
+from railtally.util import attempt_name, commit_attempt, committed_attempts, scratch_path
 
 
 def add_totals(current: DataFrame, increment: DataFrame, key: str, value: str) -> DataFrame:
@@ -51,10 +51,10 @@ def refresh_file_report(
     ``stations`` the traffic file's text columns.  Files with ``file_time`` after
     the recorded one (and not after ``until``, when given) are added.  The
     version holds the totals, the report and the newest processed arrival time,
-    written in that order; it counts once the last is written.
+    written in that order; it counts once all are written and committed.
     """
     root = store.rstrip("/")
-    versions = committed_attempts(spark, root, "v", marker="progress/_SUCCESS")
+    versions = committed_attempts(spark, root, "v")
     last_version = max(versions) if versions else 0
     # Arrival times stay timestamp_ntz and cross the driver as text, so no time
     # zone ever applies to them.
@@ -80,7 +80,8 @@ def refresh_file_report(
         totals = add_totals(current, increment, "STATION", "NBRE_VALIDATION")
     else:
         totals = increment
-    base = "{}/{}".format(root, attempt_name("v", last_version + 1))
+    name = attempt_name("v", last_version + 1)
+    base = "{}/{}".format(root, name)
     totals.write.mode("errorifexists").parquet(base + "/totals")
     stored = spark.read.parquet(base + "/totals")
     report = enrich.join_station_file(stored, cleaning.station_attributes(stations)).select(
@@ -91,6 +92,7 @@ def refresh_file_report(
     progress.select(F.col("last_file_time").cast("timestamp_ntz")).write.mode("errorifexists").parquet(
         base + "/progress"
     )
+    commit_attempt(spark, root, name)
     return spark.read.parquet(base + "/report")
 
 

@@ -2,16 +2,17 @@
 
 A table lives in a root folder as ``v=<n>-<token>`` sub-folders.  An update
 writes version ``n + 1`` into a new folder and never touches an existing one;
-the version counts once Spark's writer has finished it (its ``_SUCCESS``
-marker).  A job that dies mid-write leaves the previous version readable, and a
-rerun writes a fresh attempt of the same version.  Nothing is ever deleted.
+the version counts once its write has returned and a commit record names it
+(:func:`railtally.util.commit_attempt`).  A job that dies mid-write leaves the
+previous version readable, and a rerun writes a fresh attempt of the same
+version.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.util import attempt_name, committed_attempts
+from railtally.util import attempt_name, commit_attempt, committed_attempts
 
 
 class VersionedTable:
@@ -34,6 +35,8 @@ class VersionedTable:
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return the stored rows."""
-        target = "{}/{}".format(self.root, attempt_name("v", (self.version() or 0) + 1))
+        name = attempt_name("v", (self.version() or 0) + 1)
+        target = "{}/{}".format(self.root, name)
         df.write.mode("errorifexists").parquet(target)
+        commit_attempt(self.spark, self.root, name)
         return self.spark.read.parquet(target)

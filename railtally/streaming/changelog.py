@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.util import attempt_name, committed_attempts
+from railtally.util import attempt_name, commit_attempt, committed_attempts
 
 
 def epochs(spark: SparkSession, path: str) -> dict[int, str]:
@@ -37,7 +37,10 @@ def read_epochs(spark: SparkSession, chosen: dict[int, str]) -> DataFrame:
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    df.write.mode("errorifexists").parquet("{}/{}".format(path.rstrip("/"), attempt_name("epoch", epoch_id)))
+    """Write ``df`` as a new attempt of epoch ``epoch_id`` under ``path`` and commit it."""
+    name = attempt_name("epoch", epoch_id)
+    df.write.mode("errorifexists").parquet("{}/{}".format(path.rstrip("/"), name))
+    commit_attempt(df.sparkSession, path, name)
 
 
 def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

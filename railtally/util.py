@@ -17,6 +17,7 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -62,7 +63,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 _shipped_lock = threading.Lock()
-_shipped: dict[int, str] = {}
+_shipped: dict[str, str] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -73,7 +74,7 @@ def ship_package(spark: SparkSession) -> None:
     package is zipped once per SparkContext and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     with _shipped_lock:
         if key in _shipped:
             return
@@ -113,25 +114,30 @@ def attempt_name(prefix: str, n: int) -> str:
     return "{}={}-{}".format(prefix, n, uuid.uuid4().hex[:12])
 
 
-def committed_attempts(spark: SparkSession, root: str, prefix: str, marker: str = "_SUCCESS") -> dict[int, str]:
+def commit_attempt(spark: SparkSession, root: str, name: str) -> None:
+    """Record the attempt folder ``name`` under ``root`` as complete.
+
+    Called only after the folder's write has returned; the record is a one-line
+    text file written by a single task, so readers see it whole or not at all.
+    """
+    record = spark.createDataFrame([(name,)], "value string").coalesce(1)
+    record.write.mode("errorifexists").text("{}/commits/{}".format(root.rstrip("/"), name))
+
+
+def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     """For each number ``n``, the path of one committed ``<prefix>=<n>-<token>`` folder under ``root``.
 
-    A folder counts once ``marker`` (relative to it) exists, which Spark's
-    writer creates last.  Attempts of the same number hold the same content, so
-    the first by name is taken.  Listing goes through the Hadoop file system of
-    the path, so it works on local disks and distributed stores alike.
+    Attempts of the same number hold the same content, so the first by name is
+    taken; attempts without a commit record (an interrupted write) are ignored.
     """
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
+    base = root.rstrip("/")
+    try:
+        names = spark.read.option("recursiveFileLookup", "true").text(base + "/commits").collect()
+    except AnalysisException:
         return {}
     found: dict[int, str] = {}
-    for status in sorted(fs.listStatus(base), key=lambda s: s.getPath().getName()):
-        m = _ATTEMPT.match(status.getPath().getName())
-        if not m or m.group("prefix") != prefix:
-            continue
-        n = int(m.group("n"))
-        if n not in found and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
-            found[n] = "{}/{}".format(root.rstrip("/"), status.getPath().getName())
+    for name in sorted(r.value for r in names):
+        m = _ATTEMPT.match(name)
+        if m and m.group("prefix") == prefix and int(m.group("n")) not in found:
+            found[int(m.group("n"))] = "{}/{}".format(base, name)
     return found

@@ -1,5 +1,7 @@
 """Physical plan checks: pruned scans, partial aggregation, JVM-only report, no single-task steps."""
 
+import contextlib
+import io
 import re
 
 from railtally.plans import analytics, outputs, replies
@@ -7,7 +9,11 @@ from railtally.plans.reports import fact, file_report, dimension
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_fact_scan_reads_only_station_and_measure(spark, sf001):

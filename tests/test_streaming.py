@@ -52,7 +52,8 @@ def test_running_totals_and_restart(spark, workdir):
         spark, src, workdir + "/ck4", workdir + "/t4", files_per_trigger=1, compact_every=2
     )
     assert _rows(compacted) == sorted(expected, key=repr)
-    assert sorted(n.split("-")[0] for n in os.listdir(workdir + "/t4/snapshot")) == ["epoch=1", "epoch=3"]
+    snapshots = [n for n in os.listdir(workdir + "/t4/snapshot") if n.startswith("epoch=")]
+    assert sorted(n.split("-")[0] for n in snapshots) == ["epoch=1", "epoch=3"]
 
 
 def test_late_rows_are_discarded_per_file(spark, workdir):
