@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railtally import schemas
 from railtally.functions.validity import int_valid, is_int_text, parse_int
-from railtally.operators.ordering import first_rows
+from railtally.operators.ordering import first_rows, with_group_positions
 from railtally.plans import common as C
 from railtally.sources import tables
 
@@ -580,3 +580,48 @@ SELECT station, weekday_days, weekday_avg, weekend_days, weekend_avg,
        CASE WHEN weekday_avg <> 0 THEN weekend_avg / weekday_avg END AS weekend_ratio
 FROM s
 """
+
+
+def monthly_station_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's rank by validations per month, and its change against the previous month.
+
+    Rank 1 is the busiest station of the month (ties by station name in binary
+    order); stations with a null total are not ranked.  ``rank_change`` is the
+    previous month's rank minus this month's, so a positive value means the
+    station moved up; null when it was not ranked the month before.  Ranks are
+    exact positions computed without gathering a month in one task.
+    """
+    monthly = (
+        C.daily_totals(C.valid_fact(spark, data_dir))
+        .where(F.col("station").isNotNull())
+        .withColumn("month", F.date_format("day", "yyyy-MM"))
+        .groupBy("station", "month")
+        .agg(F.sum("total").cast("bigint").alias("total"))
+        .where(F.col("total").isNotNull())
+    )
+    ranked = with_group_positions(
+        monthly, ["month"], [F.col("total").desc(), F.col("station").asc()], name="rank"
+    )
+    prev = ranked.select(
+        "station",
+        F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM").alias("month"),
+        F.col("rank").alias("prev_rank"),
+    )
+    joined = ranked.join(prev, ["station", "month"], "left")
+    return joined.select(
+        "month", "station", "total", "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_change")
+    )
+
+
+MONTHLY_STATION_RANK_CHANGES_SQL = f"""
+WITH {_V}, {_D}, m AS (
+  SELECT station, strftime(day, '%Y-%m') AS month, CAST(sum(nb) AS BIGINT) AS total
+  FROM dated WHERE day IS NOT NULL AND station IS NOT NULL GROUP BY 1, 2),
+r AS (
+  SELECT station, month, total,
+         CAST(row_number() OVER (PARTITION BY month ORDER BY total DESC, station) AS BIGINT) AS rank
+  FROM m WHERE total IS NOT NULL)
+SELECT a.month, a.station, a.total, a.rank, b.rank AS prev_rank, b.rank - a.rank AS rank_change
+FROM r a LEFT JOIN r b ON a.station = b.station
+  AND strftime(CAST(b.month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = a.month
+"""

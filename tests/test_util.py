@@ -40,3 +40,19 @@ def test_typed_envelope_fails_on_a_broken_reply(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     with pytest.raises(Exception, match="not a well-formed envelope reply"):
         replies.typed_envelope(spark, folder).count()
+
+
+def test_group_positions_match_brute_force(spark):
+    from railtally.operators.ordering import with_group_positions
+
+    # Made-up rows: three groups of uneven size (one null group), spread over several partitions.
+    rows = [(g, v, "s{:03d}".format(i)) for i, (g, v) in enumerate(
+        [("a", i % 7) for i in range(40)] + [("b", i % 3) for i in range(5)] + [(None, i) for i in range(9)]
+    )]
+    df = spark.createDataFrame(rows, "g string, v int, s string").repartition(5)
+    got = {(r.g, r.s): r.position for r in with_group_positions(df, ["g"], [F.col("v").desc(), F.col("s")]).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        expected.update({(g, r[2]): i + 1 for i, r in enumerate(members)})
+    assert got == expected
