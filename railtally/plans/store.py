@@ -229,3 +229,35 @@ SELECT id, r.station, r.reseau, r.ville, r.arrondissement, r.traffic, r.listCorr
 """
 
 INCREMENTAL_REPORT_REFRESH_SQL = reports.FILE_REPORT_SQL
+
+
+def report_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Stations whose total changed between the two newest versions of a refreshed report.
+
+    Compares the stored per-station totals of the latest refresh with those of
+    the one before it (null station its own group, nulls matching); a station
+    new in the latest version has a null ``previous_total``.
+    """
+    versions = committed_attempts(spark, store.rstrip("/"), "v")
+    schema = "STATION string, previous_total bigint, total bigint, change bigint"
+    if not versions:
+        return spark.createDataFrame([], schema)
+    newest = sorted(versions)[-1]
+    now = spark.read.parquet(versions[newest] + "/totals").select(
+        F.col("STATION").alias("_k"), F.col("NBRE_VALIDATION").alias("total")
+    )
+    if len(versions) == 1:
+        before = spark.createDataFrame([], "_k2 string, previous_total bigint")
+    else:
+        before = spark.read.parquet(versions[sorted(versions)[-2]] + "/totals").select(
+            F.col("STATION").alias("_k2"), F.col("NBRE_VALIDATION").alias("previous_total")
+        )
+    joined = now.join(before, now["_k"].eqNullSafe(before["_k2"]), "full")
+    changed = joined.where(~F.col("total").eqNullSafe(F.col("previous_total")))
+    change = F.when(
+        F.col("total").isNotNull() | F.col("previous_total").isNotNull(),
+        F.coalesce("total", F.lit(0)) - F.coalesce("previous_total", F.lit(0)),
+    )
+    return changed.select(
+        F.coalesce("_k", "_k2").alias("STATION"), "previous_total", "total", change.cast("bigint").alias("change")
+    )

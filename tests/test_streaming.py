@@ -115,3 +115,25 @@ def test_merge_registry_twice_changes_nothing(spark, sf001, workdir):
     assert _rows(first) == _rows(second)
     latest = store.latest_registry(records)
     assert first.where(F.col("source_id").isNotNull()).select("source_id").distinct().count() == latest.count()
+
+
+def test_report_changes_between_refreshes(spark, sf0001):
+    from railtally.plans.reports import station_totals
+    from railtally.sources import tables
+
+    rows = tables.validation_rows(spark, sf0001)
+    stations = tables.stations_as_file(tables.station_traffic(spark, sf0001))
+    root = tempfile.mkdtemp()
+    cut = dt.datetime(2015, 4, 1)
+    store.refresh_file_report(spark, rows, stations, root, until=cut)
+    store.refresh_file_report(spark, rows, stations, root)
+    got = {r.STATION: (r.previous_total, r.total, r.change) for r in store.report_changes(spark, root).collect()}
+    early = rows.where(F.col("file_time") <= F.lit(cut))
+    before = dict(map(tuple, station_totals(tables.validations_as_file(early)).collect()))
+    after = dict(map(tuple, station_totals(tables.validations_as_file(rows)).collect()))
+    expected = {}
+    for key in set(before) | set(after):
+        b, a = before.get(key), after.get(key)
+        if a != b:
+            expected[key] = (b, a, None if a is None and b is None else (a or 0) - (b or 0))
+    assert got == expected and got
