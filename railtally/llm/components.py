@@ -33,12 +33,12 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     return links.unionAll(roots).distinct().select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
-def with_blocks(members: DataFrame, group: str, key: str, weight: Column, capacity: int) -> DataFrame:
+def with_blocks(members: DataFrame, group: list[str], key: str, weight: Column, capacity: int) -> DataFrame:
     """``members`` with ``blocks``, the parts their group is cut into, and ``block``, their own part.
 
     A part holds about ``capacity`` in ``weight``; most groups are a single part.
     """
-    blocks = members.groupBy(group).agg(F.ceil(F.sum(weight) / capacity).cast("int").alias("blocks"))
+    blocks = members.groupBy(*group).agg(F.ceil(F.sum(weight) / capacity).cast("int").alias("blocks"))
     return members.join(blocks, group).withColumn("block", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
 
 

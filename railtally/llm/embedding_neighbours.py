@@ -146,7 +146,7 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
             links[part] = near @ copies
         return pd.DataFrame({"first_id": rows["first_id"], "links": links})
 
-    blocks = in_block_pairs(with_blocks(members, "component", "first_id", F.lit(1), BLOCK_VECTORS))
+    blocks = in_block_pairs(with_blocks(members, ["component"], "first_id", F.lit(1), BLOCK_VECTORS))
     counted = blocks.groupBy("component", "i", "j").applyInPandas(count, "first_id long, links long")
     return counted.groupBy("first_id").agg(F.sum("links").alias("links"))
 

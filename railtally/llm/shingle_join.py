@@ -1,9 +1,9 @@
 """Near-duplicate documents: an exact Jaccard join on five-word shingles with prefix trees.
 
 Every document's distinct shingles are put in one global order, rare ones first.
-Two sets that are similar enough must share a shingle among the first few of
-each, so only those are shuffled to find candidates.  Documents with equal sets
-count as one.  Candidates that hang together are joined in a prefix tree: sets
+Two sets that are similar enough must share a known number of shingles among the
+first of each, so only those are shuffled to find candidates; a passage that
+documents have in common is not enough.  Documents with equal sets count as one.  Candidates that hang together are joined in a prefix tree: sets
 with the same beginning share one path, its overlap with a probed set is counted
 once for all of them, and a path is left as soon as what remains of it or of the
 probe is too short to reach the similarity.  Large groups are split into blocks
@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtally.llm.common import documents
@@ -70,7 +71,9 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     for row in summed.collect():
         totals.reshape(_PIECES, -1)[row.piece] = np.frombuffer(row.counts, np.int64)
     usual = max(1.0, totals.sum() / SLOTS)
-    return np.clip(np.round(2 * np.log2(np.maximum(totals, 1) / usual)), 0, _LEVELS - 1).astype(np.uint8)
+    # In units of what chance alone adds to a slot; up to one unit is nothing unusual.
+    excess = (totals - usual) / (3 * np.sqrt(usual))
+    return np.clip(np.ceil(2 * np.log2(np.maximum(excess, 1))), 0, _LEVELS - 1).astype(np.uint8)
 
 
 def _pieces(totals: np.ndarray) -> pa.RecordBatch:
@@ -91,6 +94,21 @@ def ordered_sets(texts: pa.Array, levels: np.ndarray) -> Iterator[np.ndarray]:
             yield one[np.concatenate([[True], one[1:] != one[:-1]])] if len(one) else one
 
 
+def leading_shingles(n: int) -> int:
+    """How many of a set's ``n`` shingles are compared to find candidates.
+
+    A similar set shares at least four fifths of them, so it cannot miss all of the
+    first fifth and one more.  Of a tenth more than that it must share a tenth of
+    the smaller set: see :func:`least_shared`.
+    """
+    return n + SIMILARITY_PERCENT * -n // 100 + max(1, n // 10)
+
+
+def least_shared(n: Column) -> Column:
+    """Fewest leading shingles that a set of ``n`` shares with a similar one, which may be a fifth smaller."""
+    return F.greatest(F.floor(F.ceil(n * SIMILARITY_PERCENT / 100) / 10), F.lit(1))
+
+
 def least_overlap(a, b):
     """Fewest common shingles with which sets of ``a`` and ``b`` shingles are similar enough."""
     return -(-SIMILARITY_PERCENT * (a + b) // (100 + SIMILARITY_PERCENT))
@@ -182,14 +200,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     levels = spark.sparkContext.broadcast(frequency_levels(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes | None] = {None}
         for batch in batches:
             sizes, keys, prefixes = [], [], []
             for one in ordered_sets(batch.column(1), levels.value):
                 n = len(one)
+                key = hashlib.blake2b(one, digest_size=16).digest() if n else None
                 sizes.append(n)
-                keys.append(hashlib.blake2b(one, digest_size=16).digest() if n else None)
-                # A similar set shares at least this percentage of the shingles.
-                prefixes.append(one[: n + SIMILARITY_PERCENT * -n // 100 + 1] if n else one)
+                keys.append(key)
+                # Of equal sets in this task one is enough to find candidates.
+                prefixes.append(one[: leading_shingles(n)] if key not in seen else one[:0])
+                seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_key", "prefix"],
@@ -198,30 +219,55 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, prefix array<long>")
     described = materialize(described, scratch_path(spark, "shingle-sets"))
     filled = described.where("n_shingles > 0")
-    firsts = materialize(filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id")))
+    firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    standing = materialize(filled.select("doc_id", "n_shingles", "set_key").join(firsts, "set_key"))
 
-    candidates = _candidate_groups(filled, firsts)
+    candidates = _candidate_groups(filled.select("doc_id", "n_shingles", "prefix"), standing)
     links = _join_groups(docs, candidates, levels)
     labels = connected_components(links, "a", "b").withColumnRenamed("node", "first_id")
-    named = firsts.join(labels, "first_id", "left").select("set_key", F.coalesce("component", "first_id").alias("component_id"))
-    joined = filled.join(named, "set_key").select("doc_id", "n_shingles", "component_id")
+    joined = standing.join(labels, "first_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
+    )
     empty = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return joined.unionAll(empty)
 
 
-def _candidate_groups(filled: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``doc_id, group, blocks, block`` of documents that share a leading shingle with another.
+def _candidate_groups(leading: DataFrame, standing: DataFrame) -> DataFrame:
+    """``doc_id, group, part, blocks, block`` of documents that share enough leading shingles with others.
 
-    One document stands for all with an equal set.
+    One document, the first, stands for all with an equal set.
     """
-    first = firsts.select("set_key", F.col("first_id").alias("doc_id"))
-    standing = filled.join(first, ["set_key", "doc_id"], "left_semi")
-    leading = standing.select("doc_id", F.explode("prefix").alias("shingle"))
-    heads = leading.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
-    pairs = leading.join(heads, "shingle").where("doc_id != head").select("doc_id", "head").distinct()
-    groups = connected_components(pairs, "doc_id", "head").select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    sized = materialize(groups.join(standing.select("doc_id", "n_shingles"), "doc_id"))
-    return with_blocks(sized, "group", "doc_id", F.col("n_shingles"), BLOCK_SHINGLES)
+    each = leading.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
+    same = Window.partitionBy("shingle")
+    ends = each.select(
+        "*",
+        F.min("doc_id").over(same).alias("low"),
+        F.max("doc_id").over(same).alias("high"),
+        F.count(F.lit(1)).over(same).alias("documents"),
+    )
+    shared = ends.where("low < high").select("doc_id", "n_shingles", "shingle", "documents")
+    # Similar sets still meet if each leaves out fewer than half of what they must share.
+    # The most frequent go: they tend to come from passages that tie unrelated documents.
+    own = Window.partitionBy("doc_id")
+    ranked = shared.select(
+        "*",
+        F.count(F.lit(1)).over(own).alias("n"),
+        F.row_number().over(own.orderBy(F.desc("documents"), "shingle")).alias("rank"),
+    )
+    least = least_shared(F.col("n_shingles"))
+    telling = ranked.where((F.col("n") >= least) & (F.col("rank") > F.floor((least - 1) / 2)))
+    first = standing.select("doc_id", "first_id").distinct()
+    left = materialize(telling.select("doc_id", "shingle").join(first, "doc_id"))
+    heads = left.select("first_id", F.min("first_id").over(same).alias("head")).where("first_id != head").distinct()
+    groups = connected_components(heads, "first_id", "head").select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    sized = materialize(groups.join(standing.where("doc_id = first_id").select("doc_id", "n_shingles").distinct(), "doc_id"))
+    # Similar sets differ by a quarter in size at most: in a large group, neighbouring size
+    # classes are joined two by two; a small group is joined as a whole.
+    total = sized.groupBy("group").agg(F.sum("n_shingles").alias("total"))
+    size_class = F.floor(F.log(F.col("n_shingles")) / log(100 / SIMILARITY_PERCENT) + 1e-9).cast("int")
+    parts = F.when(F.col("total") > BLOCK_SHINGLES, F.array(size_class - 1, size_class)).otherwise(F.array(F.lit(-2)))
+    dealt = sized.join(total, "group").withColumn("part", F.explode(parts))
+    return with_blocks(dealt, ["group", "part"], "doc_id", F.col("n_shingles"), BLOCK_SHINGLES)
 
 
 def _join_groups(docs: DataFrame, candidates: DataFrame, levels) -> DataFrame:
@@ -229,16 +275,20 @@ def _join_groups(docs: DataFrame, candidates: DataFrame, levels) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array(list(ordered_sets(batch.column(4), levels.value)), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], found], names=[*batch.schema.names[:4], "shingles"])
+            found = pa.array(list(ordered_sets(batch.column(5), levels.value)), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], found], names=[*batch.schema.names[:5], "shingles"])
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         links = joining_links(rows["doc_id"].to_numpy(), rows["block"].to_numpy(), list(rows["shingles"]))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    texts = docs.join(candidates, "doc_id").select("doc_id", "group", "blocks", "block", "text")
-    found = texts.mapInArrow(sets, "doc_id long, group long, blocks int, block int, shingles array<long>")
-    return materialize(in_block_pairs(found).groupBy("group", "i", "j").applyInPandas(join, "a long, b long"))
+    # At most SLOTS numbers, so that only texts with a candidate's number are shuffled.
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("number")
+    numbers = F.broadcast(candidates.select(number).distinct())
+    near = docs.select("*", number).join(numbers, "number", "left_semi").drop("number")
+    texts = near.join(candidates, "doc_id").select("doc_id", "group", "part", "blocks", "block", "text")
+    found = texts.mapInArrow(sets, "doc_id long, group long, part int, blocks int, block int, shingles array<long>")
+    return materialize(in_block_pairs(found).groupBy("group", "part", "i", "j").applyInPandas(join, "a long, b long"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
