@@ -77,7 +77,7 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     counts = np.diff(first_word)
     k = SHINGLE_WORDS
     rolled = np.zeros(len(words), np.uint64)
-    for j in range(k):
+    for j in range(min(k, len(words))):
         rolled[: len(words) - j] = rolled[: len(words) - j] * np.uint64(_BASE) + words[j:]
     per_text = np.where(counts >= k, counts - k + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(per_text)])
