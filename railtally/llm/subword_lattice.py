@@ -13,20 +13,24 @@ occurrence of every word between tasks would cost several times the input.
 
 from __future__ import annotations
 
+import gc
 import heapq
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.llm.common import documents, tokenizer_path
-from railtally.llm.token_counts import WORD
 from railtally.util import ship_package
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 300_000
+WORD = re.compile("(?: +|\n)[^ \n]*")
+"""No piece goes on after a letter with a space, and none holds a line break."""
+
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 _BPE = 2
@@ -177,38 +181,25 @@ class LatticeDecoder:
         return text[1:] if text.startswith(" ") else text
 
 
-def encoded(docs: DataFrame, table: PieceTable, text: Column | str = "text") -> Column:
-    """An ``array<int>`` column with the piece ids of each whole text; null counts as empty."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = LatticeEncoder(shared.value)
-        for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype="object")
-
-    return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
-
+def with_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
+    """``docs`` with ``piece_ids``, ``n_pieces`` and ``decoded``, the text read back from the ids.
 
-def decoded(docs: DataFrame, table: PieceTable, ids: str) -> Column:
-    """A string column with the text that each ``array<int>`` of piece ids stands for."""
+    A null text counts as empty.  Existing columns of these names are replaced.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = LatticeDecoder(shared.value)
-        for rows in batches:
-            yield pd.Series([decoder.decode(r) for r in rows], dtype="object")
-
-    return decode(F.col(ids))
-
+    @F.pandas_udf("piece_ids array<int>, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = LatticeEncoder(shared.value), LatticeDecoder(shared.value)
+        gc.freeze()  # the tables stay; looking through them again and again would double the time
+        for texts in batches:
+            ids = [encoder.encode(t) for t in texts]
+            yield pd.DataFrame({"piece_ids": ids, "decoded": [decoder.decode(i) for i in ids]})
 
-def with_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
-    """``docs`` with ``piece_ids``, ``n_pieces`` and ``decoded``, the text read back from the ids."""
-    ids = docs.withColumn("piece_ids", encoded(docs, table))
-    return ids.withColumn("n_pieces", F.size("piece_ids")).withColumn("decoded", decoded(docs, table, "piece_ids"))
+    coded = docs.withColumn("_coded", encode(F.coalesce("text", F.lit(""))))
+    ids = F.col("_coded.piece_ids")
+    return coded.withColumns({"piece_ids": ids, "n_pieces": F.size(ids), "decoded": F.col("_coded.decoded")}).drop("_coded")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
