@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[+-]?[0-9]+$"
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_FRENCH_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+# \z, not $: the latter also matches before a final line break.
+_DIGITS = r"^[+-]?[0-9]+\z"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_FRENCH_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -336,14 +336,10 @@ GROUP BY a.station, a.day
 def day_over_day_change_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's daily total against the previous calendar day."""
     daily = network_daily_totals(spark, data_dir)
-    prev = daily.select(
-        F.col("reseau").alias("_p_reseau"),
-        F.date_add("day", 1).alias("_p_day"),
-        F.col("total").alias("prev_total"),
-    )
-    cond = daily["reseau"].eqNullSafe(prev["_p_reseau"]) & (daily["day"] == prev["_p_day"])
-    joined = daily.join(prev, cond, "left")
-    return joined.select(
+    own = Window.partitionBy("reseau").orderBy("day")
+    follows = F.lag("day").over(own) == F.date_sub("day", 1)
+    changes = daily.withColumn("prev_total", F.when(follows, F.lag("total").over(own)))
+    return changes.select(
         "reseau", "day", "total", "prev_total", (F.col("total") - F.col("prev_total")).alias("change")
     )
 
@@ -510,8 +506,8 @@ def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validations per ticket category and month, with the change against the previous month.
 
     Rows are totalled per (category, raw day text) before days are parsed, then
-    per (category, month); the previous month is joined on the category with
-    nulls matching, so the null category keeps its own series.
+    per (category, month); each month then looks at the row before it in its
+    category, the null category being a series of its own.
     """
     per_text = C.valid_fact(spark, data_dir).groupBy("categorie_titre", "jour").agg(
         F.sum("nb").cast("bigint").alias("_t")
@@ -522,14 +518,11 @@ def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("categorie_titre", "month")
         .agg(F.sum("_t").cast("bigint").alias("total"))
     )
-    prev = monthly.select(
-        F.col("categorie_titre").alias("_p_cat"),
-        F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM").alias("_p_month"),
-        F.col("total").alias("prev_total"),
-    )
-    cond = monthly["categorie_titre"].eqNullSafe(prev["_p_cat"]) & (monthly["month"] == prev["_p_month"])
-    joined = monthly.join(prev, cond, "left")
-    return joined.select(
+    own = Window.partitionBy("categorie_titre").orderBy("month")
+    next_month = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
+    follows = F.lag(next_month).over(own) == F.col("month")
+    changes = monthly.withColumn("prev_total", F.when(follows, F.lag("total").over(own)))
+    return changes.select(
         "categorie_titre", "month", "total", "prev_total", (F.col("total") - F.col("prev_total")).alias("change")
     )
 

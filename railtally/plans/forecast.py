@@ -1,7 +1,8 @@
 """Daily validation forecasts per station for the weeks after the data ends.
 
 A seasonal-mean forecast: the expected total of a future day is the station's
-mean daily total on the same weekday over the last ``history_weeks`` weeks;
+mean daily total on the same weekday over the ``history_weeks`` weeks up to the
+station's own last day, so a station that stopped reporting early has one too;
 when that weekday has no history, the station's mean over all its recent days.
 Rows are aggregated per station and day first, so the hub station becomes a
 few hundred rows before anything else happens.
@@ -28,8 +29,9 @@ def seasonal_forecast(
 
     ``days`` holds non-null daily totals per (station, day) up to ``end``.
     """
-    start = end - dt.timedelta(days=7 * history_weeks - 1)
-    recent = days.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
+    known = days.where(F.col("day") <= F.lit(end))
+    last = known.groupBy("station").agg(F.max("day").alias("last"))
+    recent = known.join(last, "station").where(F.col("day") > F.date_sub("last", 7 * history_weeks)).drop("last")
     recent = recent.withColumn("weekday", weekday_of(F.col("day")))
     by_weekday = recent.groupBy("station", "weekday").agg(
         F.avg("total").alias("weekday_mean"), F.count(F.lit(1)).alias("weekday_days")

@@ -8,6 +8,8 @@ not grow with the number of rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,6 @@ from railtally.plans import common as C
 from railtally.sources import tables
 from railtally.util import materialize
 
-MAX_ROUNDS = 10_000
-
 
 def station_line_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (station, line) over all traffic rows, unchecked, null lines left out."""
@@ -31,7 +31,7 @@ def line_components(pairs: DataFrame) -> DataFrame:
     ever formed.
     """
     labels = materialize(pairs.select("line").distinct().withColumn("label", F.col("line")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         per_station = pairs.join(labels, "line").groupBy("station").agg(F.min("label").alias("s_label"))
         proposed = pairs.join(per_station, "station").groupBy("line").agg(F.min("s_label").alias("proposed"))
         updated = materialize(
@@ -69,7 +69,7 @@ def transfer_distances(pairs: DataFrame) -> DataFrame:
     links = materialize(line_links(pairs))
     reached = materialize(links.withColumn("transfers", F.lit(1)))
     frontier = reached
-    for step in range(2, MAX_ROUNDS):
+    for step in count(2):
         nxt = (
             frontier.select("from_line", F.col("to_line").alias("via"))
             .join(links.withColumnRenamed("from_line", "via"), "via")

@@ -17,14 +17,11 @@ from railtally.operators.batching import numbered_keys, station_keys
 from railtally.plans import common as C
 from railtally.plans import reports
 from railtally.sources import tables
-from railtally.util import broadcast_if_small, scratch_path, ship_package
+from railtally.util import materialize, scratch_path, ship_package
 
 _V = C.SQL_VALID_FACT
 _IV = C.SQL_INT_VALID
 
-# Largest number of delivered files whose names are broadcast to every task.
-MAX_BROADCAST_FILES = 2_000_000
-
 
 def _written(df: DataFrame, path: str | None, name: str) -> DataFrame:
     """Write ``df`` as its own Parquet table (a new folder) and return the stored rows."""
@@ -218,12 +215,13 @@ def latest_versions(rows: DataFrame, kept: DataFrame | None = None) -> DataFrame
     )
     w = Window.partitionBy("_base").orderBy(F.col("_t").desc(), F.col("_is_v2").desc(), F.col("src_file").desc())
     chosen = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("src_file")
-    # One row per delivered file: broadcast it while the file count is bounded, so
-    # that a file holding a large share of the rows is never gathered in one task.
-    winners, _ = broadcast_if_small(chosen, MAX_BROADCAST_FILES)
+    # Stored as files, so Spark knows its real size when it picks the join.
+    winners = materialize(chosen, scratch_path(rows.sparkSession, "file-versions"))
     if kept is None:
-        return deduplicated_rows(rows.join(winners, "src_file", "left_semi"))
-    return kept.join(winners, "src_file", "left_semi").dropDuplicates(["src_file", "line_no"])
+        return deduplicated_rows(rows).join(winners, "src_file", "left_semi")
+    # Copies of a line are equal in every column.  Dropping them before the join keeps a
+    # large file's rows spread over tasks.
+    return kept.distinct().join(winners, "src_file", "left_semi")
 
 
 def latest_version_totals(rows: DataFrame) -> DataFrame:
@@ -263,7 +261,7 @@ def late_validation_rows(spark: SparkSession, data_dir: str, threshold: int = 2)
         "day",
         F.to_date("file_time").alias("arrival_date"),
     ).withColumn("days_late", F.datediff("arrival_date", "day").cast("int"))
-    return late.where(F.col("days_late") > threshold).dropDuplicates(["src_file", "line_no"])
+    return late.where(F.col("days_late") > threshold).distinct()
 
 
 LATE_VALIDATION_ROWS_SQL = f"""
@@ -274,6 +272,35 @@ SELECT DISTINCT src_file, line_no, station, day, arrival_date, days_late FROM (
 """
 
 
+def feed_lateness_summary(spark: SparkSession, data_dir: str, threshold: int = 2) -> DataFrame:
+    """Per delivery feed: valid lines, those over ``threshold`` days late, median and greatest delay.
+
+    The feed is the part of a file's name before its delivery date.  A line loaded
+    several times counts once.
+    """
+    rows = tables.validation_rows(spark, data_dir).where(int_valid("nb_vald")).withColumn("day", parse_day("jour"))
+    delay = F.datediff(F.to_date("file_time"), "day").alias("delay")
+    lines = rows.where(F.col("day").isNotNull()).select("src_file", "line_no", delay).distinct()
+    feed = F.regexp_replace("src_file", r"(?s)^(.*)_[0-9]{8}.*$", "$1")
+    return lines.groupBy(feed.alias("feed")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("valid_rows"),
+        F.count_if(F.col("delay") > threshold).cast("bigint").alias("late_rows"),
+        F.percentile("delay", F.lit(0.5)).cast("double").alias("median_delay"),
+        F.max("delay").cast("int").alias("max_delay"),
+    )
+
+
+FEED_LATENESS_SUMMARY_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT src_file, line_no, date_diff('day', {C.SQL_DAY.format(c='jour')}, CAST(file_time AS DATE)) AS delay
+  FROM validation_rows WHERE {_IV.format(c='nb_vald')} AND {C.SQL_DAY.format(c='jour')} IS NOT NULL)
+SELECT regexp_replace(src_file, '^(.*)_[0-9]{{8}}.*$', '\\1') AS feed, count(*) AS valid_rows,
+       count(*) FILTER (delay > 2) AS late_rows, CAST(median(delay) AS DOUBLE) AS median_delay,
+       CAST(max(delay) AS INTEGER) AS max_delay
+FROM u GROUP BY 1
+"""
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row checking the file report's totals against the valid fact rows.
 

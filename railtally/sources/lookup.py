@@ -73,12 +73,12 @@ def call_with_retries(
 ) -> tuple[int, str, int]:
     """One answered call: (status 200, text, attempts used); raises LookupFailed otherwise.
 
-    Waits double from ``backoff`` between attempts; a 429 reply that names a
-    ``retryAfter`` is waited at least that long, never more than ``max_wait``.
+    Waits double from ``backoff`` between attempts, up to ``max_wait``; a 429 reply
+    that names a ``retryAfter`` is waited for at least that long, however long it is.
     """
     last = "no attempt made"
     for attempt in range(max_attempts):
-        wait = backoff * (2**attempt)
+        wait = min(backoff * (2**attempt), max_wait)
         try:
             status, text = transport(url, body, headers, timeout)
         except RETRYABLE_ERRORS as err:
@@ -93,7 +93,7 @@ def call_with_retries(
             if asked is not None:
                 wait = max(wait, asked)
         if attempt + 1 < max_attempts:
-            sleep(min(wait, max_wait))
+            sleep(wait)
     raise LookupFailed(
         "lookup of {} failed after {} attempts, last: {}".format(body[:200], max_attempts, last)
     )

@@ -16,7 +16,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
@@ -93,19 +92,6 @@ def ship_package(spark: SparkSession) -> None:
         _shipped[key] = archive
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """``df`` materialized, with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    The row count is checked, not estimated; beyond the bound the caller's join
-    stays a shuffle join, where adaptive execution can still split a skewed
-    partition.  Returns the DataFrame and whether it is broadcast.
-    """
-    stored = materialize(df)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored), True
-    return stored, False
-
-
 _ATTEMPT = re.compile(r"^(?P<prefix>[a-z]+)=(?P<n>\d+)-(?P<token>[0-9a-f]+)$")
 
 

@@ -75,9 +75,9 @@ def test_retries_then_success_and_failures():
         lookup.call_with_retries(_service({body: [(500, ""), (500, "")]}), "u", body, {}, 1.0, 2, 0.0,
                                  sleep=waits.append)
     polite = []
-    limited = _service({body: [(429, '{"error":"too many requests","retryAfter":2}'), (429, "busy")]})
+    limited = _service({body: [(429, '{"error":"too many requests","retryAfter":60}'), (429, "busy")]})
     lookup.call_with_retries(limited, "u", body, {}, 1.0, 4, 0.01, sleep=polite.append, max_wait=1.5)
-    assert polite == [1.5, 0.02]
+    assert polite == [60, 0.02]
     with pytest.raises(lookup.LookupFailed, match="HTTP 400"):
         lookup.call_with_retries(_service({body: [(400, "bad")]}), "u", body, {}, 1.0, 4, 0.0, sleep=waits.append)
 

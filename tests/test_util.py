@@ -1,29 +1,12 @@
-"""Materialization, checked broadcasts, write-once versions, and failing on broken replies."""
+"""Write-once versions, and failing on broken replies."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from railtally.plans import quality, replies
+from railtally.plans import replies
 from railtally.sinks.store import VersionedTable
-from railtally.util import broadcast_if_small
-
-
-def test_checked_broadcast_and_its_fallback(spark):
-    df = spark.range(100).withColumnRenamed("id", "k")
-    small, hinted = broadcast_if_small(df, 1000)
-    big, not_hinted = broadcast_if_small(df, 10)
-    assert hinted and not not_hinted
-    facts = spark.range(1000).select((F.col("id") % 150).alias("k"))
-    assert facts.join(small, "k", "left_semi").count() == facts.join(big, "k", "left_semi").count() == 700
-
-
-def test_latest_versions_do_not_depend_on_the_broadcast_bound(spark, sf001, monkeypatch):
-    wide = sorted(map(tuple, quality.latest_file_version_totals(spark, sf001).collect()), key=repr)
-    monkeypatch.setattr(quality, "MAX_BROADCAST_FILES", 1)
-    narrow = sorted(map(tuple, quality.latest_file_version_totals(spark, sf001).collect()), key=repr)
-    assert wide == narrow
 
 
 def test_versioned_table_never_rewrites(spark, workdir):
