@@ -37,7 +37,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _PREFIXES = range(3, 9)
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def word_features(chunk: str) -> tuple[str, ...]:
     """The words of a white-space separated piece of text, and their beginnings."""
     found = []
@@ -108,29 +108,38 @@ def train(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityMode
     """Fit a model on texts; without toxic texts it scores everything as harmless."""
     if not toxic or not unlabelled or prior <= 0:
         return ToxicityModel({}, -30.0)
-    seen = Counter(f for t in toxic for f in text_features(t))
-    candidates = {f for f, n in seen.items() if n >= 3}
-    toxic_sets = [text_features(t) & candidates for t in toxic]
-    other_sets = [text_features(t) & candidates for t in unlabelled]
-    others = Counter(f for found in other_sets for f in found)
-
-    def telling(f: str) -> bool:
-        """Mostly found in toxic text, and too often there to be chance."""
-        usual = (others[f] + 1) / len(unlabelled)
-        expected = usual * len(toxic)
-        surprise = seen[f] * np.log(seen[f] / expected) - seen[f] + expected
-        return prior * seen[f] / len(toxic) > 0.5 * usual and surprise > MIN_SURPRISE
-
-    chosen = sorted(filter(telling, candidates), key=lambda f: (-seen[f], f))[:MAX_FEATURES]
-    column = {f: i for i, f in enumerate(chosen)}
-
-    def matrix(sets: list[set[str]]) -> np.ndarray:
-        x = np.zeros((len(sets), len(column)), "float32")
-        for i, found in enumerate(sets):
-            x[i, [column[f] for f in found if f in column]] = 1
+    # Slots count at least as much as the features in them: most features are rare and
+    # need no counter of their own.
+    slots = np.zeros(1 << 22, np.uint16)
+    for t in toxic:
+        slots[list({hash(f) % len(slots) for f in text_features(t)})] += 1
+    counted = Counter(f for t in toxic for f in text_features(t) if slots[hash(f) % len(slots)] >= 3)
+    names = sorted(f for f, n in counted.items() if n >= 3)
+    number = {f: i for i, f in enumerate(names)}
+
+    def numbers(text: str) -> np.ndarray:
+        return np.array([number[f] for f in text_features(text) if f in number], np.int32)
+
+    toxic_rows, other_rows = [numbers(t) for t in toxic], [numbers(t) for t in unlabelled]
+    seen = np.bincount(np.concatenate(toxic_rows), minlength=len(names))
+    usual = (np.bincount(np.concatenate(other_rows), minlength=len(names)) + 1) / len(unlabelled)
+    # Keep what is mostly found in toxic text, and too often there to be chance.
+    expected = usual * len(toxic)
+    surprise = seen * np.log(seen / expected) - seen + expected
+    telling = np.flatnonzero((prior * seen / len(toxic) > 0.5 * usual) & (surprise > MIN_SURPRISE))
+    chosen = telling[np.argsort(-seen[telling], kind="stable")][:MAX_FEATURES]
+    place = np.full(len(names), -1)
+    place[chosen] = np.arange(len(chosen))
+
+    def matrix(rows: list[np.ndarray]) -> np.ndarray:
+        x = np.zeros((len(rows), len(chosen)), "float32")
+        for i, row in enumerate(rows):
+            columns = place[row]
+            x[i, columns[columns >= 0]] = 1
         return x
 
-    w = fit_positive_unlabelled(matrix(toxic_sets), matrix(other_sets), prior)
+    w = fit_positive_unlabelled(matrix(toxic_rows), matrix(other_rows), prior)
+    column = {names[n]: i for i, n in enumerate(chosen)}
     return ToxicityModel({f: float(w[i]) for f, i in column.items()}, float(w[-1]))
 
 
