@@ -16,8 +16,9 @@ from __future__ import annotations
 import gc
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,11 @@ from railtally.llm.common import documents, tokenizer_path
 from railtally.util import ship_package
 
 MAX_CACHED_WORDS = 300_000
+SHORT_WORD = 24
+WORDS_AT_ONCE = 4096
+TEXT_AT_ONCE = 1 << 20
+"""Characters encoded together; a longer text is encoded alone."""
+
 WORD = re.compile("(?: +|\n)[^ \n]*")
 """No piece goes on after a letter with a space, and none holds a line break."""
 
@@ -134,11 +140,76 @@ def merged_path(length: int, edges: list[Edge]) -> list[tuple[int, int, int | No
     return steps
 
 
+class MergeTable:
+    """The lattices of many short words at once, as arrays, folded in merge order.
+
+    A beginning is a number, and ``keys`` lists every step from one beginning to the
+    next by one more character, so each step over all words is one sorted lookup.
+    """
+
+    def __init__(self, beginnings: dict[str, tuple[float, int] | None]) -> None:
+        number = {"": 0} | {text: i for i, text in enumerate(beginnings, 1)}
+        steps = sorted(((number[t[:-1]] << 21) | ord(t[-1]), i) for t, i in number.items() if t)
+        self.keys = np.array([k for k, _ in steps] + [-1], np.int64)
+        self.next = np.array([i for _, i in steps] + [0], np.int32)
+        found = [None, *beginnings.values()]
+        self.cost = np.array([-f[0] if f else np.inf for f in found], np.float32)
+        self.piece = np.array([f[1] if f else -1 for f in found], np.int32)
+
+    def edges(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
+        """For each word, first character and length: the beginning found there, or 0."""
+        n = int(lengths.max())
+        letters = np.array(words, "U{}".format(n)).view(np.uint32).reshape(len(words), n)
+        found = np.zeros((len(words), n, n + 1), np.int32)
+        word, first = np.nonzero(np.arange(n) < lengths[:, None])
+        at = np.zeros(len(word), np.int64)
+        for size in range(1, n + 1):
+            inside = first + size <= lengths[word]
+            word, first, at = word[inside], first[inside], at[inside]
+            key = (at << 21) | letters[word, first + size - 1]
+            place = np.searchsorted(self.keys[:-1], key)
+            hit = self.keys[place] == key
+            word, first, at = word[hit], first[hit], self.next[place[hit]].astype(np.int64)
+            found[word, first, size] = at
+        return found
+
+    def segment(self, words: list[str]) -> list[bytes | None]:
+        """Piece ids of each word as int32 bytes; None for a word with a character outside all pieces."""
+        lengths = np.array([len(w) for w in words])
+        edges = self.edges(words, lengths)
+        n = edges.shape[1]
+        # ends[w, a]: where the symbol starting at a ends; merged symbols point to a column of zeros.
+        merged = n + 1
+        ends = np.where(np.arange(n + 2) < lengths[:, None], np.arange(1, n + 3), 0)
+        starts, live = np.arange(n), np.arange(len(words))
+        while len(live):
+            middle = ends[live, :n]
+            pair = np.maximum(ends[live[:, None], middle] - starts, 0)
+            cost = self.cost[edges[live[:, None], starts, pair]]
+            a = cost.argmin(axis=1)
+            better = np.isfinite(cost[np.arange(len(live)), a])
+            live, a = live[better], a[better]
+            b = ends[live, a]
+            ends[live, a] = ends[live, b]
+            ends[live, b] = merged
+        ends = ends[:, :n]
+        word, a = np.nonzero((ends > 0) & (ends < merged))
+        ids = self.piece[edges[word, a, ends[word, a] - a]]
+        stops = np.cumsum(np.bincount(word, minlength=len(words))) * 4
+        unknown = set(word[ids < 0].tolist())
+        data, begin, out = ids.tobytes(), 0, []
+        for i, stop in enumerate(stops.tolist()):
+            out.append(None if i in unknown else data[begin:stop])
+            begin = stop
+        return out
+
+
 class LatticeEncoder:
-    """Encodes texts with a piece table; each distinct word is segmented once."""
+    """Encodes texts with a piece table; a distinct word is segmented once while it is remembered."""
 
     def __init__(self, table: PieceTable) -> None:
         self.table, self.beginnings = table, table.beginnings()
+        self.merges = MergeTable(self.beginnings) if table.merges else None
         self.words: dict[str, bytes] = {}
 
     def segment(self, word: str) -> list[int]:
@@ -155,17 +226,24 @@ class LatticeEncoder:
                 ids.append(self.table.unknown)
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        words = WORD.findall(" " + text.replace(SPACE, " "))
-        known = self.words
-        if len(known) > MAX_CACHED_WORDS:
-            known.clear()
-        for w in set(words):
-            if w not in known:
-                known[w] = np.array(self.segment(w.replace(" ", SPACE)), np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+    def learn(self, words: set[str]) -> None:
+        """Segment new words: short ones together, the others one by one."""
+        short = sorted((w for w in words if len(w) <= SHORT_WORD), key=len) if self.merges else []
+        for i in range(0, len(short), WORDS_AT_ONCE):
+            part = short[i : i + WORDS_AT_ONCE]
+            self.words.update(zip(part, self.merges.segment([w.replace(" ", SPACE) for w in part])))
+        for w in words:
+            if self.words.get(w) is None:
+                self.words[w] = np.array(self.segment(w.replace(" ", SPACE)), np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text."""
+        split = [WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        if len(self.words) > MAX_CACHED_WORDS:
+            self.words.clear()
+        self.learn(set().union(*split).difference(self.words))
+        known = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), np.int32) for words in split]
 
 
 class LatticeDecoder:
@@ -181,6 +259,19 @@ class LatticeDecoder:
         return text[1:] if text.startswith(" ") else text
 
 
+def portions(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about TEXT_AT_ONCE characters."""
+    part, size = [], 0
+    for t in texts:
+        part.append(t)
+        size += len(t)
+        if size >= TEXT_AT_ONCE:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def with_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
     """``docs`` with ``piece_ids``, ``n_pieces`` and ``decoded``, the text read back from the ids.
 
@@ -193,8 +284,8 @@ def with_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, decoder = LatticeEncoder(shared.value), LatticeDecoder(shared.value)
         gc.freeze()  # the tables stay; looking through them again and again would double the time
-        for texts in batches:
-            ids = [encoder.encode(t) for t in texts]
+        for texts in chain.from_iterable(map(portions, batches)):
+            ids = encoder.encode(texts)
             yield pd.DataFrame({"piece_ids": ids, "decoded": [decoder.decode(i) for i in ids]})
 
     coded = docs.withColumn("_coded", encode(F.coalesce("text", F.lit(""))))

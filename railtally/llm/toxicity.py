@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from railtally.llm.common import documents, hashed_sample, held_out
 from railtally.sources.tables import read_table
-from railtally.util import ship_package
+from railtally.util import materialize, scratch_path, ship_package
 
 SAMPLE_TOXIC = 1500
 SAMPLE_UNLABELLED = 4000
@@ -33,6 +33,7 @@ MIN_SURPRISE = 7.0
 """Evidence (negative log of a Poisson tail) a feature needs to be used."""
 
 MAX_CACHED_WORDS = 400_000
+MAX_COUNTERS = 500_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _PREFIXES = range(3, 9)
 
@@ -104,54 +105,90 @@ def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: fl
     return w
 
 
-def train(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
-    """Fit a model on texts; without toxic texts it scores everything as harmless."""
-    if not toxic or not unlabelled or prior <= 0:
-        return ToxicityModel({}, -30.0)
-    # Slots count at least as much as the features in them: most features are rare and
-    # need no counter of their own.
-    slots = np.zeros(1 << 22, np.uint16)
-    for t in toxic:
-        slots[list({hash(f) % len(slots) for f in text_features(t)})] += 1
-    counted = Counter(f for t in toxic for f in text_features(t) if slots[hash(f) % len(slots)] >= 3)
-    names = sorted(f for f, n in counted.items() if n >= 3)
-    number = {f: i for i, f in enumerate(names)}
-
-    def numbers(text: str) -> np.ndarray:
-        return np.array([number[f] for f in text_features(text) if f in number], np.int32)
-
-    toxic_rows, other_rows = [numbers(t) for t in toxic], [numbers(t) for t in unlabelled]
-    seen = np.bincount(np.concatenate(toxic_rows), minlength=len(names))
-    usual = (np.bincount(np.concatenate(other_rows), minlength=len(names)) + 1) / len(unlabelled)
-    # Keep what is mostly found in toxic text, and too often there to be chance.
-    expected = usual * len(toxic)
-    surprise = seen * np.log(seen / expected) - seen + expected
-    telling = np.flatnonzero((prior * seen / len(toxic) > 0.5 * usual) & (surprise > MIN_SURPRISE))
-    chosen = telling[np.argsort(-seen[telling], kind="stable")][:MAX_FEATURES]
-    place = np.full(len(names), -1)
-    place[chosen] = np.arange(len(chosen))
-
-    def matrix(rows: list[np.ndarray]) -> np.ndarray:
-        x = np.zeros((len(rows), len(chosen)), "float32")
-        for i, row in enumerate(rows):
-            columns = place[row]
-            x[i, columns[columns >= 0]] = 1
-        return x
+HARMLESS = ToxicityModel({}, -30.0)
+"""What is used where nothing can be learned: every text scores as harmless."""
+
+
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Bounded samples of texts: ``toxic`` true for marked ones, false for unlabelled ones.
+
+    Of rows that share a doc_id the smallest text counts.
+    """
+    marked = hashed_sample(labels.where("toxic = 1").select("doc_id").distinct(), "doc_id", SAMPLE_TOXIC)
+    others = hashed_sample(docs.where(~held_out()).select("doc_id"), "doc_id", SAMPLE_UNLABELLED).distinct()
+    chosen = marked.withColumn("toxic", F.lit(True)).union(others.withColumn("toxic", F.lit(False)))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
+    return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+
+
+def feature_counts(sample: DataFrame) -> DataFrame:
+    """How many toxic and how many unlabelled texts hold each feature."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[bool, Counter] = {True: Counter(), False: Counter()}
 
-    w = fit_positive_unlabelled(matrix(toxic_rows), matrix(other_rows), prior)
-    column = {names[n]: i for i, n in enumerate(chosen)}
-    return ToxicityModel({f: float(w[i]) for f, i in column.items()}, float(w[-1]))
+        def rows() -> Iterator[pd.DataFrame]:
+            for toxic, counter in found.items():
+                yield pd.DataFrame({"feature": list(counter), "toxic": toxic, "n": list(counter.values())})
+                counter.clear()
+
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                found[toxic].update(text_features(text))
+                if len(found[toxic]) > MAX_COUNTERS:
+                    yield from rows()
+        yield from rows()
+
+    parts = sample.select("text", "toxic").mapInPandas(count, "feature string, toxic boolean, n long")
+    return parts.groupBy("feature").agg(
+        F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("seen"),
+        F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("n"))).alias("others"),
+    )
+
+
+def telling_features(sample: DataFrame, n_toxic: int, n_others: int, prior: float) -> list[str]:
+    """At most MAX_FEATURES features mostly found in toxic text, and too often there to be chance."""
+    usual = (F.col("others") + 1) / n_others
+    expected = usual * n_toxic
+    surprise = F.col("seen") * F.log(F.col("seen") / expected) - F.col("seen") + expected
+    telling = feature_counts(sample).where(
+        (F.col("seen") >= 3) & (prior * F.col("seen") / n_toxic > 0.5 * usual) & (surprise > MIN_SURPRISE)
+    )
+    return [r.feature for r in telling.orderBy(F.desc("seen"), "feature").limit(MAX_FEATURES).collect()]
 
 
 def train_from_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on bounded samples of ``docs``, with the toxic labels outside the held-out fifth."""
+    """Fit on bounded samples of ``docs``, with the toxic labels outside the held-out fifth.
+
+    Texts are read and their features counted in tasks; only the chosen features and
+    which of them each sampled text holds reach the driver.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    marked = hashed_sample(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", SAMPLE_TOXIC)
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    toxic = texts.join(F.broadcast(marked), "doc_id").orderBy("doc_id", "text").toPandas()["text"]
-    others = hashed_sample(texts.where(~held_out()), "doc_id", SAMPLE_UNLABELLED).toPandas()["text"]
-    return train(list(toxic), list(others), float(prior))
+    prior = float(known.agg(F.avg("toxic")).first()[0] or 0.0)
+    sample = materialize(training_sample(docs, known), scratch_path(spark, "toxicity-sample"))
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2 or prior <= 0:
+        return HARMLESS
+    names = telling_features(sample, sizes[True], sizes[False], prior)
+    column = {f: i for i, f in enumerate(names)}
+
+    @F.pandas_udf("array<int>")
+    def columns(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(column[f] for f in text_features(t) if f in column) for t in texts])
+
+    held = sample.select("doc_id", "toxic", columns("text").alias("columns")).orderBy("toxic", "doc_id").collect()
+
+    def matrix(toxic: bool) -> np.ndarray:
+        rows = [r.columns for r in held if r.toxic == toxic]
+        x = np.zeros((len(rows), len(names)), "float32")
+        for i, row in enumerate(rows):
+            x[i, row] = 1
+        return x
+
+    w = fit_positive_unlabelled(matrix(True), matrix(False), prior)
+    return ToxicityModel(dict(zip(names, map(float, w))), float(w[-1]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:

@@ -82,7 +82,8 @@ def test_toxicity_on_documents_without_labels(spark, tables):
     scores = toxicity.with_toxicity(docs, toxicity.train_from_tables(docs, labels)).collect()
     right = [(r.score >= 0.5) == toxic[r.doc_id] for r in scores if r.doc_id % 7 == 0]
     assert np.mean(right) > 0.97
-    odd = toxicity.with_toxicity(documents(spark, enumerate(ODD_TEXTS)), toxicity.train([], [], 0.0)).collect()
+    untrained = toxicity.train_from_tables(docs, labels.where("toxic = 0"))
+    odd = toxicity.with_toxicity(documents(spark, enumerate(ODD_TEXTS)), untrained).collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r.score < 0.5 for r in odd)
 
 
