@@ -1,9 +1,9 @@
 """Column expressions that read lookup-service reply bodies.
 
-A body is parsed once into a VARIANT to decide its shape, then bound to the
-declared record type by field name with ``from_json``: missing keys give null,
-unknown keys are ignored and a value of the wrong JSON type gives null for that
-field only.  All of it runs in the JVM.
+A body is usable when it is one complete JSON value of the endpoint's shape.  It is
+then bound to a record type by field name: missing keys give null, unknown keys are
+ignored and a value of the wrong JSON type gives null for that field only.  All of
+it runs in the JVM.
 
 Well-formed bodies:
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railtally import schemas
 
@@ -26,51 +27,51 @@ NOT_JSON = "not_json"
 WRONG_SHAPE = "wrong_shape"
 
 
-def _once(body: Column, check) -> Column:
-    """``check(v)`` with ``v`` the body parsed once as a VARIANT (null when not JSON).
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of the reply body"
 
-    The parse is the expensive part; binding it as the variable of a
-    one-element ``transform`` evaluates it once per row however often the check
-    refers to it, and keeps the optimizer from copying it into filters.
+
+def _parse(text: Column, schema: T.DataType | str) -> Column:
+    return F.from_json(text, schema, _STRICT)
+
+
+def is_json(body: Column) -> Column:
+    """True when the body is one complete JSON value; false for null, broken text or text after the value.
+
+    The parser stops after the first value, so the body is read as the first of two
+    elements of an array: it is complete when the second one is found as well.
     """
-    return F.element_at(F.transform(F.array(F.try_parse_json(body)), check), 1)
+    pair = _parse(F.concat(F.lit("["), body, F.lit(',"{}"]'.format(_END))), "array<string>")
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == _END), F.lit(False))
+
+
+def _starts_with(body: Column, bracket: str) -> Column:
+    return body.rlike(r"\A[ \t\r\n]*\{}".format(bracket))
 
 
-def _flat_shape(v: Column) -> Column:
-    items = F.try_variant_get(v, "$", "array<variant>")
-    obj = F.try_variant_get(v, "$", "map<string,variant>")
-    all_objects = F.forall(items, lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull())
-    single = F.coalesce(F.map_contains_key(obj, F.lit("station")), F.lit(False))
-    return F.coalesce(items.isNotNull() & all_objects, F.lit(False)) | single
+def _flat_shape(body: Column) -> Column:
+    # An element that is no object is read as null.
+    items = _parse(body, "array<struct<station:string>>")
+    single = F.map_contains_key(_parse(body, "map<string,string>"), F.lit("station"))
+    return F.when(_starts_with(body, "["), F.forall(items, lambda x: x.isNotNull())).when(_starts_with(body, "{"), single)
 
 
-def _envelope_shape(v: Column) -> Column:
-    obj = F.try_variant_get(v, "$", "map<string,variant>")
-    inner = F.try_variant_get(v, "$." + schemas.ENVELOPE_KEY, "array<variant>")
-    return F.coalesce(obj.isNotNull() & inner.isNotNull(), F.lit(False))
+def _envelope_shape(body: Column) -> Column:
+    inner = _parse(body, "{} array<string>".format(schemas.ENVELOPE_KEY)).getField(schemas.ENVELOPE_KEY)
+    return _starts_with(body, "{") & inner.isNotNull()
 
 
-def _shape(v: Column, endpoint: Column | str) -> Column:
+def _shape(body: Column, endpoint: Column | str) -> Column:
     if isinstance(endpoint, str):
-        return _flat_shape(v) if endpoint == FLAT else _envelope_shape(v)
-    return (
-        F.when(endpoint == FLAT, _flat_shape(v))
-        .when(endpoint == ENVELOPE, _envelope_shape(v))
-        .otherwise(F.lit(False))
-    )
+        shape = _flat_shape(body) if endpoint == FLAT else _envelope_shape(body)
+    else:
+        shape = F.when(endpoint == FLAT, _flat_shape(body)).when(endpoint == ENVELOPE, _envelope_shape(body))
+    return F.coalesce(shape, F.lit(False))
 
 
 def parse_error(body: Column, endpoint: Column | str) -> Column:
     """``not_json``, ``wrong_shape`` or null for a well-formed body."""
-    return _once(
-        body,
-        lambda v: F.when(v.isNull(), F.lit(NOT_JSON)).when(~_shape(v, endpoint), F.lit(WRONG_SHAPE)),
-    )
-
-
-def is_json(body: Column) -> Column:
-    """True when the body parses as a JSON value; false for null or broken text."""
-    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
+    return F.when(~is_json(body), F.lit(NOT_JSON)).when(~_shape(body, endpoint), F.lit(WRONG_SHAPE))
 
 
 def well_formed(body: Column, endpoint: Column | str) -> Column:
@@ -86,14 +87,40 @@ def envelope_well_formed(body: Column) -> Column:
     return well_formed(body, ENVELOPE)
 
 
-def flat_records(body: Column) -> Column:
+def _as_sent(t: T.DataType) -> T.DataType:
+    """``t`` with every text as a VARIANT, which remembers whether the service sent a text."""
+    if isinstance(t, T.StringType):
+        return T.VariantType()
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_as_sent(t.elementType))
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_sent(f.dataType)) for f in t.fields])
+    return t
+
+
+def _bound(value: Column, t: T.DataType) -> Column:
+    """A value read as ``_as_sent(t)`` turned into ``t``; what was not sent as text is no text."""
+    if isinstance(t, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if isinstance(t, T.ArrayType):
+        return F.transform(value, lambda x: _bound(x, t.elementType))
+    if isinstance(t, T.StructType):
+        fields = [_bound(value.getField(f.name), f.dataType).alias(f.name) for f in t.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def flat_records(body: Column, record: T.StructType = schemas.RECORD) -> Column:
     """The record list of a well-formed flat body (a single object becomes one record)."""
-    return F.from_json(body, schemas.RECORD_LIST)
+    items = T.ArrayType(record)
+    return _bound(_parse(body, _as_sent(items)), items)
 
 
-def envelope_records(body: Column) -> Column:
+def envelope_records(body: Column, record: T.StructType = schemas.RECORD) -> Column:
     """The ``trafficsStationBean`` list of a well-formed envelope body."""
-    return F.from_json(body, schemas.ENVELOPE).getField(schemas.ENVELOPE_KEY)
+    items = T.ArrayType(record)
+    envelope = T.StructType([T.StructField(schemas.ENVELOPE_KEY, _as_sent(items))])
+    return _bound(_parse(body, envelope).getField(schemas.ENVELOPE_KEY), items)
 
 
 def records(body: Column, endpoint: Column | str) -> Column:

@@ -1,12 +1,13 @@
 """Lookup steps as queries over a data folder, and the positional scans.
 
-The lookup functions take the service URL, token, headers and transport as
-parameters; the totals come from the stored validation rows of ``data_dir``.
+The lookup functions take the service URL, token, headers, transport and the
+fields of the service's records as parameters; the totals come from the stored validation rows of ``data_dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from railtally import schemas
 from railtally.operators import cleaning, enrich, nested
@@ -36,31 +37,30 @@ def _fetch(spark, data_dir, url, totals, batch_size, options) -> DataFrame:
 
 
 def lookup_flat(
-    spark: SparkSession, data_dir: str, url: str, *, batch_size: int = 10, **options
+    spark: SparkSession, data_dir: str, url: str, *, batch_size: int = 10, record: StructType = schemas.RECORD, **options
 ) -> DataFrame:
     """One row per record the flat endpoint returns for the batched station keys."""
     totals = _lookup_totals(spark, data_dir)
     fetched = _fetch(spark, data_dir, url, totals, batch_size, options)
-    return nested.flat_records_or_fail(fetched).select(schemas.RECORD_FIELDS)
+    return nested.flat_records_or_fail(fetched, record=record)
 
 
 def lookup_envelope(
-    spark: SparkSession, data_dir: str, url: str, *, batch_size: int = 10, **options
+    spark: SparkSession, data_dir: str, url: str, *, batch_size: int = 10, record: StructType = schemas.RECORD, **options
 ) -> DataFrame:
     """One row per request: ``batch_id`` and the envelope's typed record list."""
     totals = _lookup_totals(spark, data_dir)
     fetched = _fetch(spark, data_dir, url, totals, batch_size, options)
-    return nested.envelope_lists_or_fail(fetched)
+    return nested.envelope_lists_or_fail(fetched, record=record)
 
 
 def join_station_lookup(
-    spark: SparkSession, data_dir: str, url: str, *, batch_size: int = 10, **options
+    spark: SparkSession, data_dir: str, url: str, *, batch_size: int = 10, record: StructType = schemas.RECORD, **options
 ) -> DataFrame:
     """Totals left-joined to the records fetched for those same stations (lists kept as arrays)."""
     totals = _lookup_totals(spark, data_dir)
     fetched = _fetch(spark, data_dir, url, totals, batch_size, options)
-    records = nested.flat_records_or_fail(fetched).select(schemas.RECORD_FIELDS)
-    return enrich.join_station_lookup(totals, records).select(schemas.LOOKUP_REPORT_COLUMNS)
+    return enrich.join_station_lookup(totals, nested.flat_records_or_fail(fetched, record=record))
 
 
 _INT = "(regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS {t}) IS NOT NULL)"

@@ -20,6 +20,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from railtally import schemas
 from railtally.operators import batching, cleaning, enrich, nested
@@ -46,8 +47,10 @@ def file_order() -> list[Column]:
     ]
 
 
-def lookup_order() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in ("station", "reseau", "id", "nbreValidation")]
+def lookup_order(record: StructType = schemas.RECORD) -> list[Column]:
+    """Report order: station, then network and id where the records have them."""
+    columns = [c for c in ("station", "reseau", "id") if c in record.names]
+    return [F.col(c).asc_nulls_first() for c in (*columns, "nbreValidation")]
 
 
 def station_totals(validations: DataFrame, key: str = "STATION", name: str = "NBRE_VALIDATION") -> DataFrame:
@@ -70,10 +73,16 @@ def sorted_file_report(validations: DataFrame, stations: DataFrame) -> DataFrame
     return file_report(validations, stations).orderBy(*file_order())
 
 
-def lookup_report(totals: DataFrame, records: DataFrame) -> DataFrame:
-    """Totals left-joined to service records, lines turned into JSON text."""
-    joined = enrich.join_station_lookup(totals, records.select(schemas.RECORD_FIELDS))
-    return enrich.correspondence_json(joined).select(schemas.LOOKUP_REPORT_COLUMNS)
+def lookup_report(totals: DataFrame, records: DataFrame, record: StructType = schemas.RECORD) -> DataFrame:
+    """Totals left-joined to service records, lists (such as lines) turned into JSON text.
+
+    The columns are station, nbreValidation and the other fields of ``record``, in its order.
+    """
+    report = enrich.join_station_lookup(totals, records.select(record.names))
+    for field in record.fields:
+        if isinstance(field.dataType, ArrayType):
+            report = enrich.correspondence_json(report, field.name)
+    return report
 
 
 def _input(directory: str, name: str) -> str:
@@ -96,11 +105,11 @@ def lookup_requests(totals: DataFrame, batch_size: int = 10) -> DataFrame:
     return batching.request_bodies(batching.batch_keys(keys, "station", batch_size))
 
 
-def fetched_records(fetched: DataFrame, envelope: bool) -> DataFrame:
+def fetched_records(fetched: DataFrame, envelope: bool, record: StructType = schemas.RECORD) -> DataFrame:
     """Typed records of live replies; fails on a reply that is not well-formed."""
     if envelope:
-        return nested.flatten_lists(nested.envelope_lists_or_fail(fetched))
-    return nested.flat_records_or_fail(fetched)
+        return nested.flatten_lists(nested.envelope_lists_or_fail(fetched, record=record))
+    return nested.flat_records_or_fail(fetched, record=record)
 
 
 def run_lookup_job(
@@ -109,6 +118,7 @@ def run_lookup_job(
     url: str,
     *,
     envelope: bool = False,
+    record: StructType = schemas.RECORD,
     token: str | None = None,
     headers: dict | None = None,
     transport: lookup.Transport | None = None,
@@ -121,12 +131,15 @@ def run_lookup_job(
 ) -> DataFrame:
     """Whole lookup job: totals from the validation file, details from the service.
 
-    The service is asked once per batch of names (null never sent) and a failed
+    ``record`` names the fields of the service's records, ``station`` among them; the
+    report carries them all.  The service is asked once per batch of names (null never sent) and a failed
     batch fails the job.  The totals and the replies are materialized so that
     the join, the two writes and the returned report never repeat a call.
     """
     if not url:
         raise ValueError("a lookup service URL is required")
+    if "station" not in record.names:
+        raise ValueError("the service's records need a field named station")
     validations = csv_files.read_validations_text(spark, _input(directory, schemas.VALIDATIONS_FILE))
     totals = materialize(station_totals(validations, "station", "nbreValidation"))
     fetched = lookup.fetch_replies(
@@ -140,10 +153,10 @@ def run_lookup_job(
         max_attempts=max_attempts,
         backoff=backoff,
     )
-    records = fetched_records(fetched, envelope)
+    records = fetched_records(fetched, envelope, record)
     _log_count("station records fetched", records)
-    report = materialize(lookup_report(totals, records).orderBy(*lookup_order()))
-    publish_outputs(report, directory, lookup_order(), layout, materialized=True)
+    report = materialize(lookup_report(totals, records, record).orderBy(*lookup_order(record)))
+    publish_outputs(report, directory, lookup_order(record), layout, materialized=True)
     return report
 
 

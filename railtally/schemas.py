@@ -86,13 +86,10 @@ RECORD = T.StructType(
     ]
 )
 RECORD_FIELDS = [f.name for f in RECORD.fields]
-RECORD_LIST = T.ArrayType(RECORD)
 ENVELOPE_KEY = "trafficsStationBean"
-ENVELOPE = T.StructType([T.StructField(ENVELOPE_KEY, RECORD_LIST)])
 
-# Output column names of the file report and of the lookup reports.
+# Output column names of the file report.
 FILE_REPORT_COLUMNS = ["STATION", "NBRE_VALIDATION", "RESEAU", "VILLE", "ARRONDISSEMENT"]
-LOOKUP_REPORT_COLUMNS = ["station", "nbreValidation"] + [f for f in RECORD_FIELDS if f != "station"]
 
 # The eight ticket categories of the validation files, as written there.
 TICKET_CATEGORIES = [

@@ -1,11 +1,14 @@
 """Batching, request bodies, the lookup call and reply binding, with an in-process service."""
 
 import json
+import os
 import tempfile
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import types as T
 
+from railtally import schemas
 from railtally.operators import batching, enrich, nested
 from railtally.plans import reports
 from railtally.sources import lookup
@@ -178,3 +181,26 @@ def test_correspondence_json(spark):
     df = spark.createDataFrame([(["1", "3bis"],), ([],), (None,)], "listCorrespondance array<string>")
     got = [r[0] for r in enrich.correspondence_json(df).collect()]
     assert got == ['{"listCorrespondance":["1","3bis"]}', '{"listCorrespondance":[]}', "{}"]
+
+
+def test_report_carries_the_fields_the_service_has(spark, workdir):
+    records = [
+        {"station": "ALPHA", "id": 1, "updatedOn": "2015-01-02", "lines": ["1", "A"]},
+        {"station": "ECHO", "id": 2, "updatedOn": 7},
+    ]
+    names = ";".join(schemas.VALIDATION_COLUMNS)
+    helpers.write_text(
+        os.path.join(workdir, schemas.VALIDATIONS_FILE),
+        names + "\n2015-01-01;1;2;3;ALPHA;4;PASS;10\n2015-01-01;1;2;3;ECHO;4;PASS;5\n2015-01-01;1;2;3;NOPE;4;PASS;1\n",
+    )
+    record = T.StructType().add("station", "string").add("updatedOn", "string").add("lines", T.ArrayType(T.StringType()))
+    service = helpers.RecordingService(records, tempfile.mkdtemp())
+    report = reports.run_lookup_job(spark, workdir, "http://stand-in/x", record=record, transport=service, layout="local")
+    assert report.columns == ["station", "nbreValidation", "updatedOn", "lines"]
+    assert [tuple(r) for r in report.collect()] == [
+        ("ALPHA", 10, "2015-01-02", '{"lines":["1","A"]}'),
+        ("ECHO", 5, None, "{}"),
+        ("NOPE", 1, None, "{}"),
+    ]
+    written = spark.read.text(os.path.join(workdir, schemas.OUTPUT_PARTS)).collect()
+    assert "station;nbreValidation;updatedOn;lines" in {r.value for r in written}
