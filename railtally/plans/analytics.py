@@ -428,9 +428,13 @@ GROUP BY 1, 2
 def stop_place_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total validations per stop-place id, with the station names seen under it."""
     fact = C.valid_fact(spark, data_dir).where(int_valid("id_refa_lda"))
-    return fact.groupBy(parse_int("id_refa_lda").alias("id_refa_lda")).agg(
-        F.sum("nb").cast("bigint").alias("total"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+    # Totals per id and name first: names are then collected from a few groups, not from all rows.
+    named = fact.groupBy(parse_int("id_refa_lda").alias("id_refa_lda"), "station").agg(
+        F.sum("nb").alias("_total"), F.count(F.lit(1)).alias("_rows")
+    )
+    return named.groupBy("id_refa_lda").agg(
+        F.sum("_total").cast("bigint").alias("total"),
+        F.sum("_rows").cast("bigint").alias("rows"),
         F.sort_array(F.collect_set("station")).alias("stations"),
     )
 
