@@ -1,20 +1,15 @@
-"""Near-duplicate embeddings, found by sorting random projections.
-
-In each pass every vector gets a sort key: the signs of its products with random
-directions, one after another.  Similar vectors agree in most signs and so tend
-to stand close together in key order; each is compared with a bounded number of
-followers.  Verified pairs of all passes are joined into components, and inside
-each component, cut into bounded blocks, the links of every vector are counted
-exactly.  Equal vectors are handled once, with their number.
+"""Near-duplicate embeddings, found by comparing all vectors of a label.
+
+Every label is cut into bounded blocks that meet pair by pair, and in each pair of
+blocks all cosines are computed as matrix products, so no link is missed.  The work
+grows with the square of a label's distinct vectors.  Equal vectors are handled
+once, with their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +17,13 @@ from railtally.llm.components import connected_components, in_block_pairs, with_
 from railtally.sources.tables import read_table
 from railtally.util import materialize, ship_package
 
-PASSES = 8
-SIGNS = 48
-WINDOW = 32
-"""Followers in key order that a vector is compared with in each pass."""
-
-BLOCK_VECTORS = 2000
-SAME_VECTOR = ["label", "embedding"]
+BLOCK_VECTORS = 30_000
+"""Vectors of up to 64 numbers in a block; of longer ones it holds fewer."""
 
+TILE = 1000
+"""Vectors on each side of one matrix product."""
 
-def directions(turn: int, dimensions: int) -> np.ndarray:
-    return np.random.default_rng([turn, dimensions]).standard_normal((dimensions, SIGNS))
+SAME_VECTOR = ["label", "embedding"]
 
 
 def unit_rows(vectors: list[np.ndarray]) -> np.ndarray:
@@ -58,97 +49,78 @@ def near_neighbours(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     valid = vectors.where(usable)
     distinct = materialize(valid.groupBy(*SAME_VECTOR).agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
 
-    groups = connected_components(_window_links(distinct, threshold), "a", "b")
-    members = distinct.join(groups.withColumnRenamed("node", "first_id"), "first_id")
-    counts = _link_counts(members, threshold)
-    named = distinct.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").join(counts, "first_id", "left")
+    linked = _linked_vectors(distinct, threshold)
+    groups = connected_components(linked, "first_id", "head").withColumnRenamed("node", "first_id")
+    counts = linked.groupBy("first_id").agg(F.sum("links").alias("links"))
+    named = distinct.join(groups, "first_id", "left").join(counts, "first_id", "left")
     described = named.select(
         *SAME_VECTOR,
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first_id").alias("component_id"),
     )
-    linked = valid.join(described, SAME_VECTOR).select("vec_id", "n_links", "component_id")
+    together = valid.join(described, SAME_VECTOR).select("vec_id", "n_links", "component_id")
     alone = vectors.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.unionAll(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
-
-
-def _window_links(distinct: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a, b`` between vectors that are near each other in some pass."""
-
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for n, rows in batch.groupby(batch["embedding"].map(len)):
-                units = unit_rows(list(rows["embedding"]))
-                for turn in range(PASSES):
-                    signs = units @ directions(turn, n) > 0
-                    key = signs @ (1 << np.arange(SIGNS, dtype=np.int64)[::-1])
-                    yield rows[["first_id", "label", "embedding"]].assign(turn=turn, size=n, sort_key=key)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            frame = batch.to_pandas()
-            new = len(held) if held is not None else 0
-            frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
-            for _, rows in frame.groupby(["turn", "label", "size"], sort=False):
-                links = window_pairs(unit_rows(list(rows["embedding"])), threshold, int((rows.index < new).sum()))
-                ids = rows["first_id"].to_numpy()
-                if len(links):
-                    yield pa.RecordBatch.from_pydict({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
-            held = frame.tail(WINDOW).reset_index(drop=True)
-
-    keyed = distinct.select("first_id", "label", "embedding").mapInPandas(
-        keys, "first_id long, label int, embedding array<float>, turn int, size int, sort_key long"
-    )
-    order = ["turn", "label", "size", "sort_key", "first_id"]
-    # Where a partition ends a few neighbours are not compared; other passes end elsewhere.
-    return materialize(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long"))
+    return together.unionAll(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _linked_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
+    """``first_id, links, head`` for each vector that has links in a pair of blocks.
+
+    ``links`` counts the vectors, copies included, that it links with there, and
+    ``head`` is the same for all vectors that hang together there.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block", ignore_index=True)
+        i, j = rows["i"].iloc[0], rows["j"].iloc[0]
+        across = int((rows["block"] == i).sum()) if i != j else None
+        links, group = link_all(unit_rows(list(rows["embedding"])), rows["copies"].to_numpy(), threshold, across)
+        ids, some = rows["first_id"].to_numpy(), links > 0
+        return pd.DataFrame({"first_id": ids[some], "links": links[some], "head": ids[group[some]]})
+
+    sized = distinct.withColumn("size", F.size("embedding"))
+    blocks = with_blocks(sized, ["label", "size"], "first_id", F.greatest(F.col("size") / 64, F.lit(1)), BLOCK_VECTORS)
+    pairs = in_block_pairs(blocks).groupBy("label", "size", "i", "j")
+    return materialize(pairs.applyInPandas(compare, "first_id long, links long, head long"))
 
 
-def window_pairs(units: np.ndarray, threshold: float, known: int = 0) -> np.ndarray:
-    """Pairs of rows at most WINDOW apart that connect all such pairs reaching ``threshold``.
+def link_all(units: np.ndarray, copies: np.ndarray, threshold: float, across: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number of links, and a row that stands for all those it hangs together with.
 
-    Pairs among the first ``known`` rows were compared before.
+    With ``across``, only the rows before that position are compared with the others.
     """
-    group = list(range(len(units)))
-
-    def top(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    found = []
-    for apart in range(1, min(WINDOW, len(units) - 1) + 1):
-        cosine = np.einsum("ij,ij->i", units[:-apart], units[apart:])
-        for i in np.flatnonzero(cosine >= threshold):
-            if i + apart >= known and top(i) != top(i + apart):
-                group[top(i + apart)] = top(i)
-                found.append((i, i + apart))
-    return np.array(found, np.int64).reshape(-1, 2)
-
-
-def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """``first_id, links``: vectors, copies counted, that each member of a component links with."""
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        units = unit_rows(list(rows["embedding"]))
-        block, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
-        links = np.empty(len(rows), np.int64)
-        across = rows["i"].iloc[0] != rows["j"].iloc[0]
-        for at in range(0, len(rows), BLOCK_VECTORS):
-            part = slice(at, at + BLOCK_VECTORS)
-            near = units[part] @ units.T >= threshold
-            if across:
-                near &= block[part, None] != block[None, :]
-            else:
-                near[np.arange(near.shape[0]), np.arange(at, at + near.shape[0])] = False
-            links[part] = near @ copies
-        return pd.DataFrame({"first_id": rows["first_id"], "links": links})
-
-    blocks = in_block_pairs(with_blocks(members, ["component"], "first_id", F.lit(1), BLOCK_VECTORS))
-    counted = blocks.groupBy("component", "i", "j").applyInPandas(count, "first_id long, links long")
-    return counted.groupBy("first_id").agg(F.sum("links").alias("links"))
+    links, group = np.zeros(len(units), np.int64), np.arange(len(units))
+    end = len(units) if across is None else across
+    rough = units.astype(np.float32)
+    # More than single precision can be off; what may reach the threshold is computed again.
+    slack = (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for a in range(0, end, TILE):
+        own = slice(a, min(a + TILE, end))
+        for b in range(a if across is None else across, len(units), TILE):
+            other = slice(b, b + TILE)
+            if (rough[own] @ rough[other].T).max() < threshold - slack:
+                continue
+            near = units[own] @ units[other].T >= threshold
+            if a == b:  # a tile of vectors with themselves
+                near = np.triu(near, 1)
+            links[own] += near @ copies[other]
+            links[other] += copies[own] @ near
+            x, y = np.nonzero(near)
+            join_groups(group, x + a, y + b)
+    return links, group
+
+
+def join_groups(group: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Let the groups of each ``x`` and its ``y`` be one, named by its first row."""
+    while True:
+        a, b = group[x], group[y]
+        apart = a != b
+        if not apart.any():
+            return
+        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group[group] != group).any():
+            group[:] = group[group]
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

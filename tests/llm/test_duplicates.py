@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from railtally.llm import embedding_neighbours, fingerprints, shingle_join
 from tests.llm.frames import ODD_TEXTS, documents, words
@@ -115,3 +116,23 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     expected = components(list(stored), linked)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_neighbours.near_neighbours(table).collect()}
     assert got == {i: (sum(linked(i, j) for j in stored), c, c == i) for i, c in expected.items()}
+
+
+def test_neighbours_in_a_large_group_of_unequal_copies(spark):
+    rng = np.random.default_rng(1)
+    centre = rng.standard_normal(64)
+    centre /= np.linalg.norm(centre)
+    vectors = (centre + 0.0205 * rng.standard_normal((20_000, 64))).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = np.concatenate([(units[at : at + 2000] @ units.T >= 0.98).sum(axis=1) - 1 for at in range(0, len(units), 2000)])
+    reached, new = np.zeros(len(units), bool), np.array([0])
+    while len(new):
+        reached[new] = True
+        near = np.zeros(len(units), bool)
+        for at in range(0, len(new), 2000):
+            near |= (units[new[at : at + 2000]] @ units.T >= 0.98).any(axis=0)
+        new = np.flatnonzero(near & ~reached)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": np.ones(len(vectors), np.int32)})
+    got = embedding_neighbours.near_neighbours(spark.createDataFrame(table)).toPandas().sort_values("vec_id")
+    assert (got["n_links"].to_numpy() == links).all()
+    assert ((got["component_id"] == 0).to_numpy() == reached).all()
