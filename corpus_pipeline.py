@@ -17,7 +17,7 @@ from railtally.llm.shingle_join import near_duplicates
 from railtally.llm.subword_lattice import read_piece_table, with_pieces
 from railtally.llm.toxicity import train_from_tables, with_toxicity
 from railtally.sources.tables import read_table
-from railtally.util import scratch_path
+from railtally.util import materialize, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,13 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id.
+    """One row of each group of near duplicates: the one with the smallest doc_id.
 
-    Documents without a doc_id stay.
+    Rows are told apart even where they share a doc_id or have none.  A row without a
+    doc_id stays only if no other row of its group has one.
     """
-    found = near_duplicates(docs)
-    others = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    # Stored, as the numbers could change when the documents are read again.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), scratch_path(spark, "numbered-rows"))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from railtally.llm import embedding_neighbours, fingerprints, shingle_join
 from tests.llm.frames import ODD_TEXTS, documents, words
 
@@ -67,6 +68,14 @@ def test_join_of_nothing_and_null_ids(spark):
     assert sorted((r.doc_id is None, r.component_id is None) for r in rows) == [(False, False), (True, False), (True, True)]
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c, d = (words(seed, 40) for seed in range(4))
+    rows = [(7, a), (3, a), (7, b), (None, c), (None, c), (9, d), (9, d), (None, d + " more"), (None, None), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    expected = [(3, a), (7, b), (None, c), (9, d), (None, None), (None, None)]
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(expected, key=str)
+
+
 def test_fingerprints_estimate_similarity(spark):
     texts = edited_copies()
     pairs = [(i, t) for i, t in enumerate(texts)]
