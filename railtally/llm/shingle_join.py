@@ -203,14 +203,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         seen: set[bytes | None] = {None}
         for batch in batches:
             sizes, keys, prefixes = [], [], []
-            for one in ordered_sets(batch.column(1), levels.value):
+            for one, named in zip(ordered_sets(batch.column(1), levels.value), batch.column(0).is_valid().to_pylist()):
                 n = len(one)
                 key = hashlib.blake2b(one, digest_size=16).digest() if n else None
                 sizes.append(n)
                 keys.append(key)
-                # Of equal sets in this task one is enough to find candidates.
-                prefixes.append(one[: leading_shingles(n)] if key not in seen else one[:0])
-                seen.add(key)
+                # Of equal sets in this task one with a doc_id is enough to find candidates.
+                leads = named and key not in seen
+                prefixes.append(one[: leading_shingles(n)] if leads else one[:0])
+                if leads:
+                    seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_key", "prefix"],

@@ -68,6 +68,13 @@ def test_join_of_nothing_and_null_ids(spark):
     assert sorted((r.doc_id is None, r.component_id is None) for r in rows) == [(False, False), (True, False), (True, True)]
 
 
+def test_join_links_equal_and_near_texts_after_one_without_id(spark):
+    text = words(1, 80)
+    docs = documents(spark, [(None, text), (3, text), (5, text + " more")]).coalesce(1)
+    rows = shingle_join.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in rows) == [(0, 3), (3, 3), (5, 3)]
+
+
 def test_one_row_of_each_group_is_kept(spark):
     a, b, c, d = (words(seed, 40) for seed in range(4))
     rows = [(7, a), (3, a), (7, b), (None, c), (None, c), (9, d), (9, d), (None, d + " more"), (None, None), (None, None)]
