@@ -117,10 +117,21 @@ def flat_records(body: Column, record: T.StructType = schemas.RECORD) -> Column:
 
 
 def envelope_records(body: Column, record: T.StructType = schemas.RECORD) -> Column:
-    """The ``trafficsStationBean`` list of a well-formed envelope body."""
+    """The ``trafficsStationBean`` list of a well-formed envelope body; an element that is no object is null."""
+
+    def listed(items: T.DataType) -> Column:
+        return _parse(body, T.StructType([T.StructField(schemas.ENVELOPE_KEY, items)])).getField(schemas.ENVELOPE_KEY)
+
     items = T.ArrayType(record)
-    envelope = T.StructType([T.StructField(schemas.ENVELOPE_KEY, _as_sent(items))])
-    return _bound(_parse(body, envelope).getField(schemas.ENVELOPE_KEY), items)
+    # One element that is no object makes the parser give up the whole list, which is then read again by element.
+    kinds = listed(T.ArrayType(T.VariantType()))
+
+    def element(text: Column, i: Column) -> Column:
+        is_text = F.coalesce(F.schema_of_variant(F.get(kinds, i)) == "STRING", F.lit(False))
+        return F.when(text.startswith("{") & ~is_text, _bound(_parse(text, _as_sent(record)), record))
+
+    one_by_one = F.transform(listed(T.ArrayType(T.StringType())), element)
+    return F.coalesce(_bound(listed(_as_sent(items)), items), one_by_one)
 
 
 def records(body: Column, endpoint: Column | str) -> Column:

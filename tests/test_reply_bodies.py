@@ -67,3 +67,20 @@ def test_a_value_of_another_type_gives_null_for_its_field(spark, log, workdir):
     records = nested.reply_records(log, ["reply_id", "received_at"])
     kept = store.upsert_station_records(spark, workdir + "/registry", records).orderBy("id").collect()
     assert [r.station for r in kept] == [None, "17"]
+
+
+@pytest.mark.parametrize("stray", ["5", '"text"', '"{}"', "null", "[1]", "true"])
+def test_an_element_that_is_no_record_costs_no_other(spark, stray):
+    body = '{"trafficsStationBean":[{"id":1,"station":"A","listCorrespondance":["1"]},' + stray + ',{"id":2,"station":"B"}]}'
+    rows = [(1, "envelope", "{}", 200, body)]
+    replies = spark.createDataFrame(rows, "reply_id long, endpoint string, request string, status int, body string")
+    assert sorted((r.id, r.station, r.listCorrespondance) for r in nested.flatten_envelope(replies).collect()) == [
+        (1, "A", ["1"]),
+        (2, "B", None),
+    ]
+    first, middle, last = nested.typed_envelope(replies).first().records
+    assert (first.station, middle, last.station) == ("A", None, "B")
+    live = spark.createDataFrame([(0, body)], "batch_id long, reply string")
+    lists = nested.envelope_lists_or_fail(live)
+    assert [r and r.id for r in lists.first().trafficsStationBean] == [1, None, 2]
+    assert nested.flatten_lists(lists).count() == 2
