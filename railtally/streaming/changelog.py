@@ -48,10 +48,6 @@ def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("_v." + v).alias(v) for v in values])
 
 
-def _summed(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    return log.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-
-
 def current_table(
     spark: SparkSession,
     root: str,
@@ -59,13 +55,8 @@ def current_table(
     values: list[str],
     schema: str,
     upto: int | None = None,
-    combine: str = "latest",
 ) -> DataFrame:
-    """Each key's value up to epoch ``upto`` (all when None); keys may be null.
-
-    ``combine`` is ``latest`` (the value of the key's latest epoch, for running
-    aggregates) or ``sum`` (the sum over epochs, for per-epoch deltas).
-    """
+    """Each key's latest value up to epoch ``upto`` (all when None); keys may be null."""
     root = root.rstrip("/")
     snaps = {e: p for e, p in epochs(spark, root + "/snapshot").items() if upto is None or e <= upto}
     base = max(snaps) if snaps else -1
@@ -78,7 +69,7 @@ def current_table(
     if not parts:
         return spark.createDataFrame([], schema)
     log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _summed(log, keys, values) if combine == "sum" else _latest(log, keys, values)
+    return _latest(log, keys, values)
 
 
 class EpochChangelog:
@@ -91,12 +82,10 @@ class EpochChangelog:
         values: list[str],
         schema: str,
         compact_every: int = 50,
-        combine: str = "latest",
     ):
         self.root = root.rstrip("/")
         self.keys, self.values, self.schema = keys, values, schema
         self.compact_every = compact_every
-        self.combine = combine
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self.append(batch, epoch_id)
@@ -106,9 +95,7 @@ class EpochChangelog:
         write_epoch(rows, self.root + "/log", epoch_id)
         if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
             spark = rows.sparkSession
-            snapshot = current_table(
-                spark, self.root, self.keys, self.values, self.schema, upto=epoch_id, combine=self.combine
-            )
+            snapshot = current_table(spark, self.root, self.keys, self.values, self.schema, upto=epoch_id)
             write_epoch(snapshot, self.root + "/snapshot", epoch_id)
 
 

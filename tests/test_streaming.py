@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from railtally.plans import store
+from railtally.streaming import closing
 from railtally.streaming import replies as reply_streams
 from railtally.streaming import validations as streams
 from tests.helpers import write_text
@@ -59,19 +60,48 @@ def test_running_totals_and_restart(spark, workdir):
 def test_late_rows_are_discarded_per_file(spark, workdir):
     src = os.path.join(workdir, "in")
     _files(src)
-    for per_trigger, compact in ((1, 50), (4, 50), (1, 2)):
-        table, discarded = streams.daily_totals_stream(
-            spark, src, workdir + "/ck{}{}".format(per_trigger, compact), workdir + "/d{}{}".format(per_trigger, compact),
-            files_per_trigger=per_trigger, compact_every=compact,
+    for per_trigger in (1, 4):
+        totals = closing.daily_totals_stream(
+            spark, src, "{}/ck{}".format(workdir, per_trigger), "{}/d{}".format(workdir, per_trigger), files_per_trigger=per_trigger
         )
-        got = {(r.station, r.day.isoformat()): r.total for r in table.collect()}
+        got = {(r.station, r.day.isoformat()): r.total for r in totals.totals(spark).collect()}
         assert ("ALPHA", "2015-01-12") not in got
         assert got[("ALPHA", "2015-01-13")] == 7
         assert got[("CHARLIE", "2015-01-13")] is None
         assert got[("ALPHA", "2015-01-09")] == 10 and got[(None, "2015-01-20")] == 3
-        assert discarded == 1
-    final = {(r.station, r.day.isoformat()) for r in streams.final_daily_totals(spark, workdir + "/d150").collect()}
-    assert final == {("ALPHA", "2015-01-09"), ("ALPHA", "2015-01-13"), ("CHARLIE", "2015-01-13")}
+        assert totals.discarded(spark) == 1
+        final = {(r.station, r.day.isoformat()) for r in totals.published(spark).collect()}
+        assert final == {("ALPHA", "2015-01-09"), ("ALPHA", "2015-01-13"), ("CHARLIE", "2015-01-13")}
+
+
+def test_closed_days_are_published_once_however_files_are_grouped(spark, workdir):
+    src = os.path.join(workdir, "in")
+    t0 = dt.datetime(2015, 1, 10, 3)
+    # Made-up files; pairs of them arrive at the same time.
+    days = [1, 12, 3, 13, 14, 5, 6, 25, 17, 16, 27, 18]
+    for i, day in enumerate(days):
+        lines = ["2015-01-{:02d};1;1;1;S{};1;X;{}".format(d, d % 2, i + 1) for d in (day, max(1, day - 4))]
+        _arrive(src, "f{:02d}.csv".format(i), lines, t0 + dt.timedelta(days=i // 2))
+    newest, expected = [], {}
+    for i, day in enumerate(days):
+        before = max((d for j, d in enumerate(days) if j // 2 < i // 2), default=None)
+        for d in (day, max(1, day - 4)):
+            if (before is None or d >= before - 7) and d < max(days) - 7:
+                expected[("S{}".format(d % 2), d)] = expected.get(("S{}".format(d % 2), d), 0) + i + 1
+    for name, per_trigger, stop in (("one", 1, None), ("all", 50, None), ("again", 3, 2)):
+        root, checkpoint = "{}/{}".format(workdir, name), "{}/ck-{}".format(workdir, name)
+        if stop:
+            early = closing.daily_totals_stream(spark, src, checkpoint, root, files_per_trigger=per_trigger, stop_after_batches=stop)
+            newest = _rows(early.published(spark))
+        totals = closing.daily_totals_stream(spark, src, checkpoint, root, files_per_trigger=per_trigger)
+        rows = [((r.station, r.day.day), r.total) for r in totals.published(spark).collect()]
+        assert len(rows) == len(expected) and dict(rows) == expected
+        assert set(newest) <= set(_rows(totals.published(spark)))
+    # A batch that is run again, and a run without new files, publish nothing.
+    published = _rows(totals.published(spark))
+    totals(spark.createDataFrame([], "JOUR string, STATION string, NB_VALD string, _arrival bigint"), 3)
+    closing.daily_totals_stream(spark, src, checkpoint, root)
+    assert _rows(totals.published(spark)) == published
 
 
 def test_reply_ingest_equals_batch_registry(spark, sf0001, workdir):
