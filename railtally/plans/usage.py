@@ -15,7 +15,7 @@ SCALE = 1_000_000_000
 
 
 def station_profiles(valid: DataFrame) -> DataFrame:
-    """Per station with a positive total its ``profile``: shares per weekday, then per ticket category.
+    """Per station its positive ``total`` and its ``profile``: shares per weekday, then per ticket category.
 
     ``valid`` has station, jour, categorie_titre and the measure ``nb``.
     """
@@ -33,7 +33,7 @@ def station_profiles(valid: DataFrame) -> DataFrame:
     sums = [F.sum(F.when(m, F.col("n")).otherwise(0)) for m in matches]
     totals = cells.groupBy("station").agg(F.sum("n").alias("total"), F.array(*sums).alias("sums")).where("total > 0")
     share = F.transform("sums", lambda s: F.round(s * F.lit(float(SCALE)) / F.col("total")).cast("long"))
-    return totals.select("station", share.alias("profile"))
+    return totals.select("station", "total", share.alias("profile"))
 
 
 def _distance2(profile: Column, centre: list[float]) -> Column:
@@ -54,21 +54,21 @@ def _farthest(assigned: DataFrame):
 def usage_groups(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
     """Split stations into groups around their mean profiles: station, group_id, distance.
 
-    Only the group means are held on the driver.  The first station by name starts the
-    first group, the station farthest from all starts the next one; then stations move
-    to the nearest mean until none moves.  A group that loses all its stations is
-    started anew by the farthest one, so none stays empty.
+    Only the group means are held on the driver.  The busiest station starts the first
+    group, the one farthest from all starts the next; stations with a total below the
+    median only start groups when the others are used up, as a few validations make odd
+    profiles.  Then stations move to the nearest mean until none moves.  A group that
+    loses all its stations is started anew by the farthest one, so none stays empty.
     """
     profiles = materialize(profiles)
-    first = profiles.orderBy("station").first()
+    first = profiles.orderBy(F.desc("total"), "station").first()
     if first is None:
         return profiles.sparkSession.createDataFrame([], "station string, group_id int, distance double")
     centres = [list(map(float, first.profile))]
-    while len(centres) < groups:
-        far = _farthest(_assigned(profiles, centres))
-        if far.d2 == 0:
-            break
-        centres.append(list(map(float, far.profile)))
+    middle = profiles.agg(F.percentile_approx("total", 0.5)).first()[0]
+    for starters in (profiles.where(F.col("total") >= middle), profiles):
+        while len(centres) < groups and (far := _farthest(_assigned(starters, centres))).d2 > 0:
+            centres.append(list(map(float, far.profile)))
     size = len(centres[0])
     while True:
         assigned = _assigned(profiles, centres)

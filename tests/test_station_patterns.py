@@ -42,7 +42,7 @@ def test_usage_groups_are_never_empty(spark, seed):
     # Few different profiles, many equal ones.
     kinds = [tuple(rng.randint(0, 9) * usage.SCALE // 10 for _ in range(3)) for _ in range(rng.choice([2, 7, 12]))]
     whole = {"s{:02d}".format(i): rng.choice(kinds) for i in range(40)}
-    df = spark.createDataFrame([(s, list(p)) for s, p in whole.items()], "station string, profile array<long>")
+    df = spark.createDataFrame([(s, rng.randint(1, 9), list(p)) for s, p in whole.items()], "station string, total long, profile array<long>")
     rows = list(map(tuple, usage.usage_groups(df, 5).collect()))
     check_groups({s: tuple(v / usage.SCALE for v in p) for s, p in whole.items()}, rows, 5)
     assert usage.usage_groups(df.limit(0)).count() == 0
