@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 """Texts are hashed in slices of about this size; a longer text is a slice of its own."""
 
 _rng = np.random.default_rng(20150101)

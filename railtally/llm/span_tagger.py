@@ -24,8 +24,8 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-z))
 
 
-def _run(inputs: np.ndarray, recur: np.ndarray) -> tuple[np.ndarray, list]:
-    """One LSTM direction over gate inputs (batch, time, 4 * HIDDEN): states and what training needs."""
+def _run(inputs: np.ndarray, recur: np.ndarray, traced: bool) -> tuple[np.ndarray, list]:
+    """One LSTM direction over gate inputs (batch, time, 4 * HIDDEN): states and, if ``traced``, what training needs."""
     n, steps, _ = inputs.shape
     h = np.zeros((n, HIDDEN), inputs.dtype)
     c = np.zeros_like(h)
@@ -40,7 +40,8 @@ def _run(inputs: np.ndarray, recur: np.ndarray) -> tuple[np.ndarray, list]:
         seen = np.tanh(c)
         h = show * seen
         states[:, t] = h
-        trace.append((before, keep, write, show, new, seen))
+        if traced:
+            trace.append((before, keep, write, show, new, seen))
     return states, trace
 
 
@@ -82,16 +83,16 @@ class SpanTagger:
             "out": init(2 * HIDDEN, kinds), "bias": np.zeros(kinds, np.float32), "follow": np.zeros((kinds, kinds), np.float32),
         }
 
-    def _emissions(self, x: np.ndarray) -> tuple:
+    def _emissions(self, x: np.ndarray, traced: bool) -> tuple:
         w = self.weights
-        forward, trace_f = _run(w["in_f"][x], w["re_f"])
-        backward, trace_b = _run(w["in_b"][x[:, ::-1]], w["re_b"])
+        forward, trace_f = _run(w["in_f"][x], w["re_f"], traced)
+        backward, trace_b = _run(w["in_b"][x[:, ::-1]], w["re_b"], traced)
         states = np.concatenate([forward, backward[:, ::-1]], axis=2)
         return states @ w["out"] + w["bias"], states, trace_f, trace_b
 
     def _gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         w, n = self.weights, len(x)
-        scores, states, trace_f, trace_b = self._emissions(x)
+        scores, states, trace_f, trace_b = self._emissions(x, traced=True)
         follow, steps = w["follow"], x.shape[1]
         ahead, behind = np.empty_like(scores), np.zeros_like(scores)
         ahead[:, 0] = scores[:, 0]
@@ -132,7 +133,7 @@ class SpanTagger:
 
     def label(self, windows: list[str]) -> np.ndarray:
         """The most likely labels of each window's characters (Viterbi over the CRF)."""
-        scores = self._emissions(codes(windows))[0]
+        scores = self._emissions(codes(windows), traced=False)[0]
         steps, follow = scores.shape[1], self.weights["follow"]
         best, came = scores[:, 0], np.zeros(scores.shape, np.int8)
         for t in range(1, steps):

@@ -12,12 +12,16 @@ both the blocks and the dictionary, so the files may lie in any store it knows.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,12 +50,36 @@ _BLOCKS_DDL = (
 )
 
 
+# Byte-level models write a byte as the character of that number, or, where that is no
+# visible character, as the next free one from 256 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _SHOWN))}
+_PLAIN_END = "\u0180"
+"""Below this character, lower-casing is all that normalizing does to visible text."""
+
+
+def plain_pieces(config: dict) -> regex.Pattern | None:
+    """The pattern that cuts lower-cased Latin text into pieces, if ``config`` does no more to it."""
+    steps = (config.get("pre_tokenizer") or {}).get("pretokenizers") or [{}, {}]
+    normal = [n["type"] for n in (config.get("normalizer") or {}).get("normalizers") or []]
+    split, last = steps[0], steps[-1]
+    if (
+        normal == ["NFC", "Replace", "Lowercase"]
+        and len(steps) == 2
+        and (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True)
+        and (last.get("type"), last.get("add_prefix_space"), last.get("use_regex")) == ("ByteLevel", False, False)
+    ):
+        return regex.compile(split["pattern"]["Regex"])
+    return None
+
+
 class WordEncoder:
     """Encodes texts word by word, asking the tokenizer once per distinct word.
 
     The tokenizer must drop white space and never join pieces across it.  Ids
     are kept as little-endian unsigned 32-bit bytes, so a text's ids are the
-    joined bytes of its words.
+    joined bytes of its words.  Where the tokenizer only lower-cases and splits
+    Latin words, its model is asked directly, once per distinct piece.
     """
 
     def __init__(self, tokenizer: bytes) -> None:
@@ -60,17 +88,41 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
         self.narrow = self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16
+        self.model = self.tokenizer.model
+        config = json.loads(tokenizer)
+        self.split = plain_pieces(config)
+        self.special = [t["content"] for t in config.get("added_tokens") or []]
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            shown = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_CHARS)
+            ids = self.pieces[piece] = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+        return ids
+
+    def _learn(self, new: list[str], plain: bool) -> None:
+        others = new
+        if plain:
+            others, cut, piece = [], self.split.findall, self._piece
+            for w in new:
+                if w.isprintable() and (w.isascii() or max(w) < _PLAIN_END):
+                    self.words[w] = b"".join([piece(p) for p in cut(w.lower())])
+                else:
+                    others.append(w)
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
 
     def encode(self, text: str) -> bytes:
         words = _SPACE.split(text)
-        new = [w for w in set(words) if w not in self.words]
+        new = set(words).difference(self.words)
         if new:
             if len(self.words) > MAX_CACHED_WORDS:
                 self.words.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+                self.pieces.clear()
+                new = set(words)
+            self._learn(list(new), self.split is not None and not any(t in text for t in self.special))
         return b"".join(map(self.words.__getitem__, words))
 
     def serialize(self, ids: bytes) -> bytes:
@@ -78,6 +130,12 @@ class WordEncoder:
         return np.frombuffer(ids, "<u4").astype("<u2").tobytes() if self.narrow else ids
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: bytes) -> WordEncoder:
+    """The encoder of a tokenizer file; a worker's tasks share it and the words it has seen."""
+    return WordEncoder(tokenizer)
+
+
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A zstandard dictionary for serialized id arrays; few samples serve as they are."""
     import zstandard
@@ -118,7 +176,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encoder = WordEncoder(vocabulary.value)
+        encoder = word_encoder(vocabulary.value)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(trained))
         part, before = TaskContext.get().partitionId(), 0
         ids, counts, offsets, frames, size = [], [], [0], [], 0

@@ -13,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,13 +31,12 @@ MAX_FEATURES = 500
 MIN_SURPRISE = 7.0
 """Evidence (negative log of a Poisson tail) a feature needs to be used."""
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 150_000
 MAX_COUNTERS = 500_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _PREFIXES = range(3, 9)
 
 
-@lru_cache(maxsize=50_000)
 def word_features(chunk: str) -> tuple[str, ...]:
     """The words of a white-space separated piece of text, and their beginnings."""
     found = []

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from railtally.llm import mixing, personal_data, quality, toxicity
 from tests.llm.frames import ODD_TEXTS, documents, words
 
@@ -121,6 +122,15 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert mixing.mix_sources(documents(spark, [])).count() == 0
 
 
+def test_mixing_stage_takes_rows_that_share_an_id(spark):
+    rows = [([None, 1, i][i % 3], words(i, 20), "ab"[i % 2]) for i in range(300)]
+    docs = documents(spark, rows)
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns
+    taken = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert taken["a"] == pytest.approx(100, abs=3) and taken["b"] == pytest.approx(200, abs=3)
+
+
 def test_balancing_keeps_both_totals():
     rng = np.random.default_rng(2)
     size, share = rng.integers(1, 500, 300).astype(float), np.full(300, 0.37)

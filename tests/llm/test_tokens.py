@@ -7,6 +7,8 @@ import tempfile
 import numpy as np
 import pytest
 import sentencepiece
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from railtally.llm import subword_lattice, token_counts, token_files
@@ -55,6 +57,22 @@ def test_unigram_path_has_the_highest_total():
         assert sum(score[i] for i in encoder.segment(word)) == pytest.approx(best)
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
+        return token_files.WordEncoder(f.read())
+
+
+LETTERS = "abzABZ019'sdtrel.,!?-_~`\"<|>\t\x07\x7f\xad\xa0 \nàÉßŸıſŉñ中😀İ\u0301ﬁ"
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.text(LETTERS, max_size=30) | st.text(max_size=12) | st.sampled_from(["a<|endoftext|>b", "we'LL 'S", "x <|startoftext|>"]))
+def test_words_encode_as_whole_texts_do(word_encoder, text):
+    ids = np.frombuffer(word_encoder.encode(text), "<u4").tolist()
+    assert ids == word_encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
