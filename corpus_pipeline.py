@@ -26,14 +26,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row as ``_row``, which tells rows apart that share a doc_id or have none.
+
+    Stored, as the numbers could change when the documents are read again.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), scratch_path(spark, "numbered-rows"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest doc_id.
 
     Rows are told apart even where they share a doc_id or have none.  A row without a
     doc_id stays only if no other row of its group has one.
     """
-    # Stored, as the numbers could change when the documents are read again.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), scratch_path(spark, "numbered-rows"))
+    rows = numbered(spark, docs)
     found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
@@ -48,14 +55,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that the sources reach their target weights.
-
-    Rows that share a doc_id are taken equally often; rows without one are taken once.
-    """
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("repeats").alias("_repeats"))
-    repeats = F.coalesce("_repeats", F.lit(1))
-    mixed = docs.join(taken, "doc_id", "left").where(repeats > 0)
-    return mixed.withColumn("_turn", F.explode(F.sequence(F.lit(1), repeats))).select(docs.columns)
+    """Documents repeated or left out so that the sources reach their target weights."""
+    rows = numbered(spark, docs)
+    taken = mix_sources(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), "repeats")
+    mixed = rows.join(taken.where("repeats > 0"), "_row")
+    return mixed.withColumn("_turn", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
