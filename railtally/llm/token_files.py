@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,9 +35,8 @@ DICTIONARY_BYTES = 1 << 16
 BLOCK_BYTES = 4 << 20
 """A block is closed once its compressed documents reach this size."""
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 800_000
 
-_SPACE = re.compile("[ \n]+")
 _BLOCKS = pa.schema([
     ("part", pa.int32()), ("tokens_before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
     ("n_tokens", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())),
@@ -115,13 +113,14 @@ class WordEncoder:
         self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
 
     def encode(self, text: str) -> bytes:
-        words = _SPACE.split(text)
+        words = text.replace("\n", " ").split(" ")
         new = set(words).difference(self.words)
         if new:
             if len(self.words) > MAX_CACHED_WORDS:
                 self.words.clear()
-                self.pieces.clear()
                 new = set(words)
+            if len(self.pieces) > MAX_CACHED_WORDS:
+                self.pieces.clear()
             self._learn(list(new), self.split is not None and not any(t in text for t in self.special))
         return b"".join(map(self.words.__getitem__, words))
 
