@@ -1,14 +1,12 @@
 """SentencePiece encoding and decoding as a lattice of pieces over words.
 
-The steps are relational: every distinct word is exploded into its substrings of
-bounded length, these are joined to the piece table by text, and the matches are
-grouped by word as edges from one character to a later one.  A fold over the edges
-then picks the segmentation: for a unigram model the path with the highest total
+The substrings of a word that are pieces are its edges, each from one character to
+a later one.  They are looked up in the piece table inside each task, for many words
+at once.  A fold over the edges then picks the segmentation: for a unigram model the path with the highest total
 score (Viterbi), for a BPE model the path that merging the best-ranked neighbours
 leads to, because that is what such a model was trained with and the highest total
-score would give other ids.  Words are independent, so each task segments a
-distinct word once and texts are put together from their words' ids; moving every
-occurrence of every word between tasks would cost several times the input.
+score would give other ids.  Words are independent, so texts are put together from their
+words' ids, which a worker remembers from one task to the next.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ import heapq
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +27,9 @@ from pyspark.sql import functions as F
 from railtally.llm.common import documents, tokenizer_path
 from railtally.util import ship_package
 
-MAX_CACHED_WORDS = 300_000
+MAX_RECENT_WORDS = 250_000
+"""Words remembered before the older half of the table is dropped; those still in use move on."""
+
 SHORT_WORD = 24
 WORDS_AT_ONCE = 4096
 TEXT_AT_ONCE = 1 << 20
@@ -44,7 +45,7 @@ _BPE = 2
 Edge = tuple[int, int, float, int]  # first character, end, score, piece id
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class PieceTable:
     """The pieces of a model: text to (score, id), and the ids that stand for single bytes."""
 
@@ -205,12 +206,13 @@ class MergeTable:
 
 
 class LatticeEncoder:
-    """Encodes texts with a piece table; a distinct word is segmented once while it is remembered."""
+    """Encodes texts with a piece table; a word is segmented once while it is remembered."""
 
     def __init__(self, table: PieceTable) -> None:
         self.table, self.beginnings = table, table.beginnings()
         self.merges = MergeTable(self.beginnings) if table.merges else None
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def segment(self, word: str) -> list[int]:
         """Piece ids of one word; characters without a piece become bytes, else the unknown id."""
@@ -239,9 +241,12 @@ class LatticeEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        if len(self.words) > MAX_CACHED_WORDS:
-            self.words.clear()
-        self.learn(set().union(*split).difference(self.words))
+        if len(self.words) > MAX_RECENT_WORDS:
+            self.earlier, self.words = self.words, {}
+        new = set().union(*split).difference(self.words)
+        again = new.intersection(self.earlier)
+        self.words.update(zip(again, map(self.earlier.__getitem__, again)))
+        self.learn(new - again)
         known = self.words.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), np.int32) for words in split]
 
@@ -259,6 +264,14 @@ class LatticeDecoder:
         return text[1:] if text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def coders(table: PieceTable) -> tuple[LatticeEncoder, LatticeDecoder]:
+    """Encoder and decoder of a piece table; a worker's tasks share them and the words they have seen."""
+    made = LatticeEncoder(table), LatticeDecoder(table)
+    gc.freeze()  # the tables stay; looking through them again and again would double the time
+    return made
+
+
 def portions(texts: Iterable[str]) -> Iterator[list[str]]:
     """Consecutive texts in lists of about TEXT_AT_ONCE characters."""
     part, size = [], 0
@@ -282,8 +295,7 @@ def with_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
 
     @F.pandas_udf("piece_ids array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, decoder = LatticeEncoder(shared.value), LatticeDecoder(shared.value)
-        gc.freeze()  # the tables stay; looking through them again and again would double the time
+        encoder, decoder = coders(shared.value)
         for texts in chain.from_iterable(map(portions, batches)):
             ids = encoder.encode(texts)
             yield pd.DataFrame({"piece_ids": ids, "decoded": [decoder.decode(i) for i in ids]})

@@ -41,6 +41,14 @@ def test_lattice_ids_and_round_trip(spark, model_path, library):
         assert r.decoded == (r.text or "").replace("▁", " ")
 
 
+def test_words_dropped_from_the_table_are_segmented_again(model_path, library, monkeypatch):
+    monkeypatch.setattr(subword_lattice, "MAX_RECENT_WORDS", 20)
+    encoder = subword_lattice.LatticeEncoder(subword_lattice.read_piece_table(model_path))
+    for text in TEXTS * 2:
+        assert encoder.encode([text or ""])[0].tolist() == library.encode(text or "")
+        assert len(encoder.words) <= 20 + len((text or "").split(" ")) + (text or "").count("\n")
+
+
 def test_unigram_path_has_the_highest_total():
     pieces = {"a": (-1.0, 1), "b": (-1.5, 2), "ab": (-2.0, 3), "ba": (-2.9, 4), "aba": (-3.2, 5), "bb": (-2.8, 6)}
     table = subword_lattice.PieceTable(pieces, {}, 0, merges=False)
