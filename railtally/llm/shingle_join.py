@@ -3,11 +3,12 @@
 Every document's distinct shingles are put in one global order, rare ones first.
 Two sets that are similar enough must share a known number of shingles among the
 first of each, so only those are shuffled to find candidates; a passage that
-documents have in common is not enough.  Documents with equal sets count as one.  Candidates that hang together are joined in a prefix tree: sets
-with the same beginning share one path, its overlap with a probed set is counted
-once for all of them, and a path is left as soon as what remains of it or of the
-probe is too short to reach the similarity.  Large groups are split into blocks
-that are joined pair by pair, so no task holds a whole group.
+documents have in common is not enough.  Documents with equal sets count as one.  Candidates that hang
+together are joined in a prefix tree: sets with the same beginning share one path,
+its overlap with a probed set is counted once for all of them, and a path is left as
+soon as what remains of it or of the probe is too short to reach the similarity.  A
+set is probed only with those it first meets early enough in both.  Large groups are
+split into blocks that are joined pair by pair, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -38,7 +39,10 @@ BLOCK_SHINGLES = 2_000_000
 """Shingles of a group that one block holds; a task joins two blocks at most."""
 
 STEP = 64
-"""Shingles matched at once along a path of the prefix tree."""
+"""Shingles matched at once along a path of the prefix tree; a shorter set weighs as much in a block."""
+
+FEW = 32
+"""So many sets are probed at once without looking up where they meet."""
 
 
 def frequency_levels(docs: DataFrame) -> np.ndarray:
@@ -133,7 +137,7 @@ class PrefixTree:
             reach = self.size > at
             new = reach & (common < at + STEP)
             self.node.append(np.cumsum(new) - 1)
-            rows = np.full((int(new.sum()), STEP), -1, np.int64)
+            rows = np.full((int(new.sum()), min(STEP, int(self.size.max()) - at)), -1, np.int64)
             for k, i in enumerate(np.flatnonzero(new)):
                 part = self.sets[i][at : at + STEP]
                 rows[k, : len(part)] = part
@@ -163,22 +167,64 @@ class PrefixTree:
         return np.concatenate(found) if found else wanted
 
 
+def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one range after the other."""
+    n = end - start
+    return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+class Meetings:
+    """Where sets first meet: for each shingle, the sets that hold it, by size and by what is left of them.
+
+    Sets whose first common shingle comes at some position share no more than what is
+    left of either from there.  All sets with the same size and position are ruled out
+    together, so many short texts that differ in one word cost no comparison each.
+    """
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.size = np.array([len(s) for s in sets])
+        early = self.size - -(-SIMILARITY_PERCENT * self.size // 100) + 1
+        self.begin = np.concatenate([[0], np.cumsum(early)])
+        row = np.repeat(np.arange(len(sets)), early)
+        self.left = self.size[row] - _ranges(np.zeros_like(early), early)
+        _, self.shingle = np.unique(np.concatenate([s[:n] for s, n in zip(sets, early)]), return_inverse=True)
+        order = np.lexsort((self.left, self.size[row], self.shingle))
+        self.row = row[order]
+        alike = np.stack([self.shingle[order], self.size[self.row], self.left[order]])
+        starts = np.flatnonzero(np.concatenate([[True], (alike[:, 1:] != alike[:, :-1]).any(axis=0)]))
+        self.kind_begin = np.append(starts, len(row))
+        shingle, self.kind_size, self.kind_left = alike[:, starts]
+        self.kinds = np.searchsorted(shingle, np.arange(shingle[-1] + 2))
+
+    def of(self, probe: int) -> np.ndarray:
+        """Positions of the sets that may be similar to that at ``probe``, itself included."""
+        own = slice(self.begin[probe], self.begin[probe + 1])
+        first, end = self.kinds[self.shingle[own]], self.kinds[self.shingle[own] + 1]
+        kind = _ranges(first, end)
+        left = np.minimum(np.repeat(self.left[own], end - first), self.kind_left[kind])
+        kind = kind[left >= least_overlap(self.size[probe], self.kind_size[kind])]
+        return np.unique(self.row[_ranges(self.kind_begin[kind], self.kind_begin[kind + 1])])
+
+
 def joining_links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all similar sets; pairs already connected are not compared again.
 
     With sets of two blocks, only pairs across them are compared.
     """
     tree = PrefixTree(sets)
+    meetings = Meetings(tree.sets)
     ids, blocks = ids[tree.order], blocks[tree.order]
     across = len(np.unique(blocks)) > 1
     group = np.arange(len(ids))
     links = []
     for i in range(len(ids) - 1):
-        others = np.arange(i + 1, len(ids))
-        open_ = group[others] != group[i]
+        others = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+        if len(others) > FEW:
+            others = meetings.of(i)
+            others = others[(others > i) & (group[others] != group[i])]
         if across:
-            open_ &= blocks[others] != blocks[i]
-        for j in tree.similar(i, others[open_]):
+            others = others[blocks[others] != blocks[i]]
+        for j in tree.similar(i, others):
             if group[j] != group[i]:
                 links.append((int(ids[i]), int(ids[j])))
                 group[group == group[j]] = group[i]
@@ -265,11 +311,12 @@ def _candidate_groups(leading: DataFrame, standing: DataFrame) -> DataFrame:
     sized = materialize(groups.join(standing.where("doc_id = first_id").select("doc_id", "n_shingles").distinct(), "doc_id"))
     # Similar sets differ by a quarter in size at most: in a large group, neighbouring size
     # classes are joined two by two; a small group is joined as a whole.
-    total = sized.groupBy("group").agg(F.sum("n_shingles").alias("total"))
+    weight = F.greatest("n_shingles", F.lit(STEP))
+    total = sized.groupBy("group").agg(F.sum(weight).alias("total"))
     size_class = F.floor(F.log(F.col("n_shingles")) / log(100 / SIMILARITY_PERCENT) + 1e-9).cast("int")
     parts = F.when(F.col("total") > BLOCK_SHINGLES, F.array(size_class - 1, size_class)).otherwise(F.array(F.lit(-2)))
     dealt = sized.join(total, "group").withColumn("part", F.explode(parts))
-    return with_blocks(dealt, ["group", "part"], "doc_id", F.col("n_shingles"), BLOCK_SHINGLES)
+    return with_blocks(dealt, ["group", "part"], "doc_id", weight, BLOCK_SHINGLES)
 
 
 def _join_groups(docs: DataFrame, candidates: DataFrame, levels) -> DataFrame:

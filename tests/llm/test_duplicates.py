@@ -104,6 +104,37 @@ def cased_shingles(text):
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
+def test_joined_sets_equal_brute_force():
+    rng = np.random.default_rng(3)
+    for turn in range(60):
+        pool = np.sort(rng.choice(1 << 40, rng.integers(8, 90), replace=False))
+        bases = [rng.random(len(pool)) < rng.random() for _ in range(6)]
+        sets = []
+        for _ in range(rng.integers(40, 80)):
+            chosen = bases[rng.integers(6)] ^ (rng.random(len(pool)) < 0.06 * rng.random())
+            sets.append(pool[chosen] if chosen.any() else pool[:1])
+        ids = np.arange(len(sets))
+        blocks = ids % 2 if turn % 2 else np.zeros_like(ids)
+
+        def linked(i, j):
+            meets = i != j and (turn % 2 == 0 or blocks[i] != blocks[j])
+            return meets and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))
+
+        near = {(i, j) for i in ids for j in ids if linked(i, j)}
+        found = shingle_join.joining_links(ids, blocks, sets)
+        assert all(link in near for link in found)
+        both = {*found, *((b, a) for a, b in found)}
+        assert components(ids, lambda i, j: (i, j) in both) == components(ids, lambda i, j: (i, j) in near)
+
+
+def test_texts_that_differ_in_one_word_are_ruled_out_together():
+    rng = np.random.default_rng(8)
+    common = np.arange(7) + (1 << 60)
+    sets = [np.append(own, common) for own in rng.choice(1 << 40, 3000, replace=False)]
+    meetings = shingle_join.Meetings(sets)
+    assert all(meetings.of(i).tolist() == [i] for i in range(0, 3000, 100))
+
+
 def test_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_neighbours, "BLOCK_VECTORS", 7)
     rng = np.random.default_rng(4)
