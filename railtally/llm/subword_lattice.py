@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from railtally.llm.common import documents, tokenizer_path
 from railtally.util import ship_package
 
-MAX_RECENT_WORDS = 250_000
+MAX_RECENT_WORDS = 150_000
 """Words remembered before the older half of the table is dropped; those still in use move on."""
 
 SHORT_WORD = 24
