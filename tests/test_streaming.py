@@ -57,6 +57,23 @@ def test_running_totals_and_restart(spark, workdir):
     assert sorted(n.split("-")[0] for n in snapshots) == ["epoch=1", "epoch=3"]
 
 
+def _many_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    return session
+
+
+def test_state_is_dealt_to_as_many_tasks_as_run_at_once(spark, workdir):
+    src = os.path.join(workdir, "in")
+    _files(src)
+    session = _many_partitions(spark)
+    totals = streams.running_station_totals(session, src, workdir + "/ck", workdir + "/t")
+    assert _rows(totals) == [("ALPHA", 124), ("CHARLIE", None), (None, 3)]
+    parts = [n for n in os.listdir(workdir + "/ck/state/0") if n.isdigit()]
+    assert len(parts) == min(64, spark.sparkContext.defaultParallelism)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "64"
+
+
 def test_late_rows_are_discarded_per_file(spark, workdir):
     src = os.path.join(workdir, "in")
     _files(src)
