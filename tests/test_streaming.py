@@ -1,6 +1,7 @@
 """Streaming jobs on small arriving files: totals, restart, late rows, reply ingest."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -91,6 +92,15 @@ def test_late_rows_are_discarded_per_file(spark, workdir):
         assert final == {("ALPHA", "2015-01-09"), ("ALPHA", "2015-01-13"), ("CHARLIE", "2015-01-13")}
 
 
+def test_daily_totals_are_dealt_to_as_many_tasks_as_run_at_once(spark, workdir):
+    src = os.path.join(workdir, "in")
+    _files(src)
+    closing.daily_totals_stream(_many_partitions(spark), src, workdir + "/ck", workdir + "/d")
+    with open(workdir + "/ck/offsets/0") as f:
+        settings = json.loads(f.read().splitlines()[1])["conf"]
+    assert int(settings["spark.sql.shuffle.partitions"]) == min(64, spark.sparkContext.defaultParallelism)
+
+
 def test_closed_days_are_published_once_however_files_are_grouped(spark, workdir):
     src = os.path.join(workdir, "in")
     t0 = dt.datetime(2015, 1, 10, 3)
