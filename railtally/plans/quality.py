@@ -155,11 +155,26 @@ def town_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.withColumn("_n", group_size).where(F.col("_n") >= 2).drop("_n")
 
 
+def files_with_copies(rows: DataFrame) -> DataFrame:
+    """The names (``_file``) of the files in which some line occurs more than once, stored as a table.
+
+    The lines of a file are marked in the bits of one number per 64 lines, so a task
+    holds and sends a small part of what a group per line would take.
+    """
+    line = F.expr("shiftleft(1L, cast(line_no & 63 AS int))")
+    blocks = rows.groupBy("src_file", F.shiftright("line_no", 6)).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bit_count(F.bit_or(line)).alias("_lines")
+    )
+    # A line without a number is not marked: its file is looked at closely as well.
+    found = blocks.where(F.col("_rows") > F.coalesce("_lines", F.lit(0))).select(F.col("src_file").alias("_file"))
+    return materialize(found.distinct(), scratch_path(rows.sparkSession, "files-with-copies"))
+
+
 def reloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files in which some line was loaded more than once."""
-    lines = tables.validation_rows(spark, data_dir).groupBy("src_file", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    rows = tables.validation_rows(spark, data_dir).select("src_file", "line_no")
+    again = rows.join(files_with_copies(rows), F.col("src_file").eqNullSafe(F.col("_file")), "left_semi")
+    lines = again.groupBy("src_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
     per_file = lines.groupBy("src_file").agg(
         F.count(F.lit(1)).cast("bigint").alias("distinct_lines"),
         F.sum("_copies").cast("bigint").alias("total_rows"),
