@@ -196,9 +196,12 @@ def deduplicated_rows(rows: DataFrame) -> DataFrame:
     Rows equal in (src_file, line_no) are copies, equal in every column, so a
     plain ``distinct`` keeps exactly one row per line; it plans as a hash
     aggregate with a map-side step, where keeping the first row per key would
-    need a sort-based aggregate for the text columns.
+    need a sort-based aggregate for the text columns.  Only files that hold
+    copies go through it; the rows of all others stay where they are.
     """
-    return rows.distinct()
+    copied = F.col("src_file").eqNullSafe(F.col("_file"))
+    files = files_with_copies(rows)
+    return rows.join(files, copied, "left_anti").unionByName(rows.join(files, copied, "left_semi").distinct())
 
 
 def dedupe_validation_rows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
