@@ -296,14 +296,20 @@ def feed_lateness_summary(spark: SparkSession, data_dir: str, threshold: int = 2
     The feed is the part of a file's name before its delivery date.  A line loaded
     several times counts once.
     """
-    rows = tables.validation_rows(spark, data_dir).where(int_valid("nb_vald")).withColumn("day", parse_day("jour"))
+    rows = tables.validation_rows(spark, data_dir)
+    files = files_with_copies(rows)
+    valid = rows.where(int_valid("nb_vald")).withColumn("day", parse_day("jour")).where(F.col("day").isNotNull())
     delay = F.datediff(F.to_date("file_time"), "day").alias("delay")
-    lines = rows.where(F.col("day").isNotNull()).select("src_file", "line_no", delay).distinct()
+    # Rows are counted per file and delay; only in files that hold copies each line is a group.
+    line = F.when(F.col("_copied"), F.struct("line_no")).alias("line")
+    marked = valid.join(files.withColumn("_copied", F.lit(True)), F.col("src_file").eqNullSafe(F.col("_file")), "left")
+    per_delay = marked.groupBy("src_file", delay, line).agg(F.count(F.lit(1)).alias("n"))
+    per_delay = per_delay.withColumn("n", F.when(F.col("line").isNull(), F.col("n")).otherwise(1))
     feed = F.regexp_replace("src_file", r"(?s)^(.*)_[0-9]{8}.*$", "$1")
-    return lines.groupBy(feed.alias("feed")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("valid_rows"),
-        F.count_if(F.col("delay") > threshold).cast("bigint").alias("late_rows"),
-        F.percentile("delay", F.lit(0.5)).cast("double").alias("median_delay"),
+    return per_delay.groupBy(feed.alias("feed")).agg(
+        F.sum("n").cast("bigint").alias("valid_rows"),
+        F.sum(F.when(F.col("delay") > threshold, F.col("n")).otherwise(0)).cast("bigint").alias("late_rows"),
+        F.percentile("delay", F.lit(0.5), F.col("n")).cast("double").alias("median_delay"),
         F.max("delay").cast("int").alias("max_delay"),
     )
 
