@@ -66,7 +66,8 @@ def load_facts(rows: DataFrame, stations: DataFrame, store: str) -> DataFrame:
             return spark.read.parquet(last + "/facts")
     name = attempt_name("v", max(versions, default=0) + 1)
     base = "{}/{}".format(store.rstrip("/"), name)
-    lines = materialize(latest_versions(rows), scratch_path(spark, "delivered-lines"))
+    used = rows.select("src_file", "line_no", "file_time", "jour", "station", "categorie_titre", "nb_vald")
+    lines = materialize(latest_versions(used).drop("file_time"), scratch_path(spark, "delivered-lines"))
     materialize(rejected(lines), base + "/rejected")
     facts = materialize(daily_facts(lines, stations), base + "/facts")
     materialize(files, base + "/files")
