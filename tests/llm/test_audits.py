@@ -155,6 +155,38 @@ def test_spelling_model_follows_its_definition():
         assert np.exp(model.gram_scores(history << 6 | np.arange(64))).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_word_order_counts(spark):
+    rng = random.Random(4)
+    names = [f"w{i}" for i in range(40)]
+
+    def walk(n):
+        at = rng.randrange(40)
+        return [names[at := (at * 3 + rng.randint(1, 2)) % 40] for _ in range(n)]
+
+    texts = [walk(100) for _ in range(60)]
+    mixed = rng.sample(texts[0], 100)
+    docs = documents(spark, list(enumerate(map(" ".join, [*texts, mixed]))))
+    found = {r.doc_id: r for r in text_rules.with_verdict(docs).collect()}
+    assert found[60].log_perplexity > 2 * found[0].log_perplexity
+    assert found[0].kept and not found[60].kept
+
+
+def test_text_model_knows_every_text():
+    texts = [b"a b a b c".split(), b"b a b".split(), b"a rare b".split()]
+    pairs, n = np.unique(np.concatenate([ngram_model.word_pairs(t, {b"a": 2, b"b": 3}) for t in texts]), return_counts=True)
+    words = ngram_model.fit(pairs, n, ngram_model.WORD_ORDER, ngram_model.WORD_BITS)
+    codes = np.arange(1 << ngram_model.WORD_BITS)
+    for last in (0, 1, 2, 3, 70):
+        assert np.exp(words.gram_scores(last << ngram_model.WORD_BITS | codes)).sum() == pytest.approx(1, rel=1e-4)
+    grams, _ = ngram_model.spelled([b"a", b"b", b"c", b"rare"])
+    spelling = ngram_model.fit(*np.unique(grams, return_counts=True))
+    model = ngram_model.TextModel([b"a", b"b"], words, spelling)
+    # An unknown word costs its spelling besides its place in the text.
+    apart = model.score(b"a c b".split()) - model.score(b"a rare b".split())
+    assert apart == pytest.approx(np.subtract(*spelling.word_scores([b"c", b"rare"])), rel=1e-4)
+    assert np.isfinite(model.score([b"never", b"seen"]))
+
+
 def test_unusual_and_monotonous_texts_are_rejected(spark):
     rng = random.Random(3)
     names = ["".join(rng.choices(["ta", "lo", "mi", "ren", "so"], k=rng.randint(1, 4))) for _ in range(400)]
