@@ -75,6 +75,14 @@ def test_state_is_dealt_to_as_many_tasks_as_run_at_once(spark, workdir):
     assert session.conf.get("spark.sql.shuffle.partitions") == "64"
 
 
+def test_files_are_read_in_smaller_tasks_than_run_at_once(spark, workdir):
+    at_once = spark.sparkContext.defaultParallelism
+    for n in range(8 * at_once):
+        _arrive(workdir + "/in", "f{}.csv".format(n), ["d1;100;110;1;ALPHA;10;PASS;1"], dt.datetime(2015, 1, 1))
+    rows = streams.stream_session(spark).read.text(workdir + "/in")
+    assert rows.select(F.spark_partition_id()).distinct().count() >= 2 * at_once
+
+
 def test_late_rows_are_discarded_per_file(spark, workdir):
     src = os.path.join(workdir, "in")
     _files(src)
